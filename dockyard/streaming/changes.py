@@ -61,6 +61,9 @@ class ChangeStream:
         self.consumer = consumer_id(self.checkpoint)
         create_batched_table(spark, ledger_table, CONSUMED_FILES,
                              os.path.join(consumer_root, "consumed_files"))
+        # An empty append makes sure the table folder exists, so that listing
+        # and watching it work before the first insert.
+        spark.createDataFrame([], schema).write.mode("append").parquet(table_location)
 
     def pending_files(self) -> list[str]:
         """Files of the table the consumer has not taken yet.

@@ -57,6 +57,8 @@ class MonthlyFactRefresh:
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
         """Append this batch's fact rows, then its audit rows (both replay-safe)."""
+        if changes.isEmpty():
+            return
         spark = changes.sparkSession
         part = batch_partition(self.changes.consumer, batch_id)
         by = (self.insert_col,) if self.insert_col else ()
