@@ -54,6 +54,10 @@ def join_on_keys(rows: DataFrame, groups: DataFrame, keys: list[str], size_bytes
                             *[c for c in groups.columns if c not in keys])
     if 0 <= size_bytes <= limit and limit > 0:
         renamed = F.broadcast(renamed)
+    else:
+        # Over the measured limit: keep Spark from broadcasting on its own
+        # (compressed) file-size estimate; both sides shuffle on the keys.
+        renamed = renamed.hint("merge")
     condition = None
     for k in keys:
         term = rows[k].eqNullSafe(renamed[f"_group_{k}"])

@@ -77,13 +77,16 @@ def daily_counts(df: DataFrame, time_col: str = "starttime", rider_col: str = "u
 
 def monthly_unique_riders_approx(df: DataFrame, time_col: str = "starttime",
                                  rider_col: str = "user_name", by: tuple[str, ...] = (),
-                                 relative_sd: float = 0.01) -> DataFrame:
-    """Per month (and keys): exact trips and a HyperLogLog++ rider estimate.
-
-    Sketches merge map-side, so memory per group is fixed whatever the group's
-    size; at ``relative_sd=0.01`` estimates stay well inside 5%.
+                                 lg_config_k: int = 14) -> DataFrame:
+    """Per month (and keys): exact trips and an HLL estimate of distinct riders.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``).  A sketch keeps exact
+    lists while a group is small and grows to at most 2^k four-bit registers,
+    so many small groups (stations) stay cheap to shuffle and a huge group
+    (a hub) stays bounded in memory.  At ``k=14`` the relative standard error
+    is about 0.8%, well inside 5%.
     """
+    sketch = F.hll_sketch_agg(rider_col, lg_config_k)
     return (df.groupBy(month_start(time_col).alias("ride_month"), *by)
               .agg(F.count(F.lit(1)).alias("number_of_trips"),
-                   F.approx_count_distinct(rider_col, relative_sd).cast("double")
-                    .alias("approx_unique_users")))
+                   F.hll_sketch_estimate(sketch).cast("double").alias("approx_unique_users")))
