@@ -62,5 +62,14 @@ def insert_into(df: DataFrame, qualified_name: str, overwrite: bool = False) ->
 
 
 def truncate_table(spark: SparkSession, qualified_name: str) -> None:
-    """Remove every row and keep the table and its schema."""
-    spark.sql(f"TRUNCATE TABLE {qualified_name}")
+    """Remove every row and keep the table and its schema.
+
+    Spark refuses ``TRUNCATE`` on tables with an explicit location, so those
+    are overwritten with no rows, which drops every partition as well.
+    """
+    name = qualified_name.replace("`", "")
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        spark.sql(f"TRUNCATE TABLE {qualified_name}")
+        return
+    schema = spark.table(qualified_name).schema
+    spark.createDataFrame([], schema).write.insertInto(qualified_name, overwrite=True)

@@ -46,8 +46,20 @@ def overwrite_batch(df: DataFrame, table: str, partition: str) -> None:
                   f"SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
+    # Readers of the table must not reuse a listing holding replaced files.
+    spark.catalog.refreshTable(table.replace("`", ""))
+
+
+def fresh_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read a batched table with a fresh file listing.
+
+    Streaming batches write through the stream's own session, so another
+    session's cached listing of the table may be out of date.
+    """
+    spark.catalog.refreshTable(table.replace("`", ""))
+    return spark.table(table)
 
 
 def table_rows(spark: SparkSession, table: str) -> DataFrame:
-    """A batched table without its batch column."""
-    return spark.table(table).drop(BATCH_COLUMN)
+    """A batched table without its batch column, freshly listed."""
+    return fresh_table(spark, table).drop(BATCH_COLUMN)

@@ -28,6 +28,7 @@ from dockyard.streaming.batches import (
     BATCH_COLUMN,
     batch_partition,
     create_batched_table,
+    fresh_table,
     overwrite_batch,
     table_rows,
 )
@@ -65,7 +66,7 @@ class MonthlyFactRefresh:
         facts = monthly_fact(changes, by=by).persist()
         try:
             overwrite_batch(facts.select(*FACT_COLUMNS), self.fact_table, part)
-            earlier = (spark.table(self.fact_table).where(F.col(BATCH_COLUMN) != part)
+            earlier = (fresh_table(spark, self.fact_table).where(F.col(BATCH_COLUMN) != part)
                        .agg(F.max("month").alias("m")).first()["m"])
             earlier_col = F.lit(earlier).cast("timestamp_ntz")
             if self.insert_col:
