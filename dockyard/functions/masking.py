@@ -20,7 +20,12 @@ def role_allowed(role: str, allowed=PRIVILEGED_ROLES) -> bool:
     return role is not None and role.upper() in {r.upper() for r in allowed}
 
 
-def masked(value: Column | str, role: str, allowed=PRIVILEGED_ROLES) -> Column:
-    """The policy applied to one text column for ``role``."""
+def masked(value: Column | str, role: str | Column, allowed=PRIVILEGED_ROLES) -> Column:
+    """The policy applied to one text column: ``CASE WHEN upper(role) IN (...)``.
+
+    With a literal role the condition is constant and Catalyst folds the
+    expression to the column itself or to the mask.
+    """
     c = F.col(value) if isinstance(value, str) else value
-    return c if role_allowed(role, allowed) else F.lit(MASK)
+    who = F.upper(role if isinstance(role, Column) else F.lit(role))
+    return F.when(who.isin([r.upper() for r in allowed]), c).otherwise(F.lit(MASK))

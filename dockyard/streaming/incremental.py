@@ -58,13 +58,14 @@ class MonthlyFactRefresh:
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
         """Append this batch's fact rows, then its audit rows (both replay-safe)."""
-        if changes.isEmpty():
-            return
         spark = changes.sparkSession
         part = batch_partition(self.changes.consumer, batch_id)
         by = (self.insert_col,) if self.insert_col else ()
         facts = monthly_fact(changes, by=by).persist()
         try:
+            if facts.isEmpty():
+                # A batch of empty files: nothing to append, nothing to log.
+                return
             overwrite_batch(facts.select(*FACT_COLUMNS), self.fact_table, part)
             earlier = (fresh_table(spark, self.fact_table).where(F.col(BATCH_COLUMN) != part)
                        .agg(F.max("month").alias("m")).first()["m"])

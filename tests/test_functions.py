@@ -109,3 +109,21 @@ def test_masking_policy_by_role(spark, role, shown):
     df = spark.createDataFrame([("1990-01-01",), (None,)], "v string")
     got = [r.v for r in df.select(masked("v", role).alias("v")).collect()]
     assert got == (["1990-01-01", None] if shown else [MASK, MASK])
+
+
+def test_email_function_registered_for_sql_replaces_the_strict_one(spark):
+    from dockyard.functions.email import register_email_functions
+    spark.createDataFrame([("a@x.org",), (None,)], "email string").createOrReplaceTempView("people_t")
+    register_email_functions(spark, safe=False)
+    assert spark.sql("SELECT get_email_domain(email) AS d FROM people_t WHERE email IS NOT NULL") \
+        .first().d == "x.org"
+    register_email_functions(spark, safe=True)
+    got = sorted(r.d for r in spark.sql("SELECT get_email_domain(email) AS d FROM people_t").collect())
+    assert got == [NOT_VALID, "x.org"]
+
+
+def test_masking_policy_folds_to_a_constant(spark):
+    df = spark.createDataFrame([("F",)], "gender string")
+    plan = df.select(masked("gender", "DEVELOPER").alias("g"))._jdf.queryExecution() \
+             .optimizedPlan().toString()
+    assert "****" in plan and "CASE" not in plan.upper().replace("CASEWHEN", "CASE")

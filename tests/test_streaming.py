@@ -144,3 +144,18 @@ def test_fill_counts_match_months(spark, data_root):
     months = {r.m for r in filled.select(F.trunc(F.col("starttime").cast("date"), "MM").alias("m"))
               .distinct().collect()}
     assert months <= {dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)}
+
+
+def test_refresh_repeats_on_a_timer_and_idle_triggers_write_nothing(spark):
+    ws = Workspace(spark, "timer_test")
+    tracked = track_trip_changes(spark, ws, TRACKED_TRIPS)
+    insert_into(spark.createDataFrame([_trip(1, JAN, 10, INSERT1)], TRACKED_TRIPS), tracked.table)
+    query = tracked.refresh.start(interval="1 second")
+    try:
+        query.processAllAvailable()
+        insert_into(spark.createDataFrame([_trip(2, FEB, 20, INSERT2)], TRACKED_TRIPS), tracked.table)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tracked.refresh.facts().count() == 2
+    assert tracked.refresh.log().count() == 2

@@ -95,3 +95,11 @@ def test_filters_after_masking_see_the_mask(spark):
     masked = mask_columns(_trips(spark), ["gender"], "DEVELOPER")
     assert masked.where(F.col("gender") == "F").count() == 0
     assert masked.where(F.col("gender") == "****").count() == 2
+
+
+def test_publishing_again_replaces_the_snapshot(spark, data_root, scratch):
+    from dockyard.plans.trip_reports import publish_monthly_summary
+    data_dir = os.path.join(data_root, "sf0.001")
+    target = os.path.join(scratch, "published")
+    first = publish_monthly_summary(spark, data_dir, target=target).count()
+    assert publish_monthly_summary(spark, data_dir, target=target).count() == first
