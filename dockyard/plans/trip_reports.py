@@ -200,7 +200,8 @@ GROUP BY trip_id HAVING sum(c) > 1
 
 def repeated_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip ids held by more than one row, with how many distinct versions."""
-    return repeated_keys(_trips(spark, data_dir), "trip_id")
+    ws = Workspace(spark, "repeated_trip_ids")
+    return repeated_keys(_trips(spark, data_dir), "trip_id", ws.path("repeated_ids"))
 
 
 TRIPS_BY_NUMERIC_START_STATION_SQL = """

@@ -43,10 +43,10 @@ def test_sketch_estimates_stay_within_five_percent(spark, data_root):
     assert worst <= 0.05
 
 
-def test_repeated_keys_count_copies_and_versions(spark):
+def test_repeated_keys_count_copies_and_versions(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (2, "b"), (None, "c"), (None, "c")],
                                "k int, v string")
-    got = sorted(tuple(r) for r in repeated_keys(df, "k").collect())
+    got = sorted(tuple(r) for r in repeated_keys(df, "k", os.path.join(scratch, "ids")).collect())
     assert got == [(1, 3, 2)]
 
 
