@@ -103,3 +103,10 @@ def test_publishing_again_replaces_the_snapshot(spark, data_root, scratch):
     target = os.path.join(scratch, "published")
     first = publish_monthly_summary(spark, data_dir, target=target).count()
     assert publish_monthly_summary(spark, data_dir, target=target).count() == first
+
+
+def test_repeat_rows_in_chunks(spark):
+    from dockyard.operators.diff import repeat_rows
+    df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "k string, n bigint")
+    got = sorted(r.k for r in repeat_rows(df, "n", chunk=2).collect())
+    assert got == ["a"] * 7 + ["b"] + ["c"] * 3
