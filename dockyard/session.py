@@ -84,11 +84,15 @@ class Workspace:
         base = root or os.path.join(_strip_scheme(shared_dir(spark)), "dockyard")
         self.root = os.path.join(base, f"{job}-{self.run_id}")
         self.database = f"{job}_{self.run_id}".lower()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
-                  f"LOCATION '{self.path('_database')}'")
+        self._database_ready = False
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
     def table(self, name: str) -> str:
+        """The qualified name of table ``name``; the database is created on first use."""
+        if not self._database_ready:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
+                           f"LOCATION '{self.path('_database')}'")
+            self._database_ready = True
         return f"`{self.database}`.`{name}`"
