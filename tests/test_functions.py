@@ -6,6 +6,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dockyard.functions.email import NOT_VALID, domain_safe, domain_strict, email_domain
@@ -127,3 +129,24 @@ def test_masking_policy_folds_to_a_constant(spark):
     plan = df.select(masked("gender", "DEVELOPER").alias("g"))._jdf.queryExecution() \
              .optimizedPlan().toString()
     assert "****" in plan and "CASE" not in plan.upper().replace("CASEWHEN", "CASE")
+
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(times=st.lists(st.one_of(st.none(), st.datetimes(min_value=dt.datetime(2019, 12, 1),
+                                                           max_value=dt.datetime(2021, 2, 1))),
+                      min_size=1, max_size=40),
+       first=st.dates(min_value=dt.date(2020, 1, 1), max_value=dt.date(2020, 12, 31)),
+       days=st.integers(0, 40))
+def test_ranges_equal_their_truncating_forms(spark, times, first, days):
+    last = first + dt.timedelta(days=days)
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+    ranged = df.select(in_days("ts", first.isoformat(), last.isoformat()).alias("a"),
+                       day_start("ts").between(F.lit(dt.datetime.combine(first, dt.time())),
+                                               F.lit(dt.datetime.combine(last, dt.time())))
+                       .alias("b"),
+                       in_month("ts", f"{first.year}-{first.month:02d}-01T00:00:00Z").alias("c"),
+                       (month_start("ts") == F.lit(dt.datetime(first.year, first.month, 1)))
+                       .alias("d")).collect()
+    for r in ranged:
+        assert bool(r.a) == bool(r.b) and bool(r.c) == bool(r.d)
