@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -27,19 +28,56 @@ def broadcast_limit(spark, default: int = DEFAULT_BROADCAST_BYTES) -> int:
     return -1 if value < 0 else max(value, default)
 
 
+def fixed_width(dtype: T.DataType) -> int:
+    """Bytes a fixed-width value takes in a Spark row."""
+    if isinstance(dtype, (T.ByteType, T.BooleanType, T.NullType)):
+        return 1
+    if isinstance(dtype, T.ShortType):
+        return 2
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, T.DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    return 8
+
+
+def value_bytes(value: Column, dtype: T.DataType) -> Column:
+    """An estimate of a value's size in bytes: text by its length, fixed-width
+    types by their width, arrays, maps and structs by their parts."""
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
+    if isinstance(dtype, T.ArrayType):
+        element = dtype.elementType
+        if isinstance(element, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
+            total = F.aggregate(value, F.lit(0).cast("bigint"),
+                                lambda acc, x: acc + value_bytes(x, element))
+        else:
+            total = F.size(value).cast("bigint") * fixed_width(element)
+        return F.coalesce(total, F.lit(0).cast("bigint")) + 16
+    if isinstance(dtype, T.MapType):
+        return (value_bytes(F.map_keys(value), T.ArrayType(dtype.keyType))
+                + value_bytes(F.map_values(value), T.ArrayType(dtype.valueType)))
+    if isinstance(dtype, T.StructType):
+        parts = [value_bytes(value[f.name], f.dataType) for f in dtype.fields]
+        return sum(parts[1:], parts[0]) if parts else F.lit(0).cast("bigint")
+    if isinstance(dtype, T.VariantType):
+        return F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)).cast("bigint")
+    return F.lit(fixed_width(dtype)).cast("bigint")
+
+
 def materialize_measured(df: DataFrame, location: str) -> tuple[DataFrame, int, int]:
     """Write ``df`` as Parquet under ``location`` and read it back.
 
-    Returns the stored frame, its row count and the total size of its rows
-    rendered as JSON, both observed during the write at no extra pass.  The
-    stored copy also cuts the lineage, so a lost executor recomputes nothing
-    before it.
+    Returns the stored frame, its row count and an estimate of its in-memory
+    size, both observed during the write at no extra pass.  The stored copy
+    also cuts the lineage, so a lost executor recomputes nothing before it.
     """
     obs = Observation("measured")
+    row = value_bytes(F.struct(*df.columns), df.schema)
     measured = df.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))), F.lit(0)).alias("bytes"),
+        F.coalesce(F.sum(row + 8), F.lit(0)).alias("bytes"),
     )
     measured.write.mode("overwrite").parquet(location)
     stats = obs.get

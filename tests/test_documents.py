@@ -85,3 +85,12 @@ def test_group_values_without_broadcast_give_the_same_rows(spark, scratch):
                               limit=0)
     assert sorted(small.collect(), key=repr) == sorted(big.collect(), key=repr)
     assert "BroadcastHashJoin" not in big._jdf.queryExecution().executedPlan().toString()
+
+
+def test_measured_size_follows_the_data(spark, scratch):
+    from dockyard.operators.groups import materialize_measured
+    df = spark.createDataFrame([("a" * 100, [1, 2, 3], ["xy", None]), ("b", [], None)],
+                               "s string, n array<int>, t array<string>")
+    stored, rows, size = materialize_measured(df, os.path.join(scratch, "m"))
+    assert rows == 2 and stored.count() == 2
+    assert 100 + 1 + 3 * 4 + 2 <= size <= 400
