@@ -29,6 +29,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+               max_partitions: int = 200_000) -> dict[str, str]:
+    """Settings sized to the bytes a job reads.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input
+    (adaptive execution then coalesces small ones and splits skewed ones),
+    scans split files at the same size, and a side is broadcast only when it
+    is measured under 64 MB.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "dockyard",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
