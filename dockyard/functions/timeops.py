@@ -64,10 +64,19 @@ def add_months(value: dt.datetime, months: int) -> dt.datetime:
     return value.replace(year=total // 12, month=total % 12 + 1)
 
 
+def time_literal(value: dt.datetime) -> Column:
+    """A zone-less time literal.
+
+    Built from its text, because a Python datetime literal is a zoned
+    timestamp and casting it would shift it by the session time zone.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast(TIME)
+
+
 def in_range(ts: Column | str, lo: dt.datetime, hi: dt.datetime) -> Column:
     """``lo <= ts < hi``; NULL times never match."""
     c = _col(ts)
-    return (c >= F.lit(lo).cast(TIME)) & (c < F.lit(hi).cast(TIME))
+    return (c >= time_literal(lo)) & (c < time_literal(hi))
 
 
 def in_days(ts: Column | str, first_day, last_day) -> Column:

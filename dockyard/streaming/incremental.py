@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from dockyard.functions.timeops import time_literal
 from dockyard.operators.summaries import monthly_fact
 from dockyard.schemas import FACT_LOG, MONTHLY_FACT
 from dockyard.streaming.batches import (
@@ -54,7 +55,7 @@ class MonthlyFactRefresh:
         create_batched_table(spark, log_table, FACT_LOG, log_location)
 
     def _now(self):
-        return F.lit(self.clock()).cast("timestamp_ntz") if self.clock else F.localtimestamp()
+        return time_literal(self.clock()) if self.clock else F.localtimestamp()
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
         """Append this batch's fact rows, then its audit rows (both replay-safe)."""
@@ -69,7 +70,7 @@ class MonthlyFactRefresh:
             overwrite_batch(facts.select(*FACT_COLUMNS), self.fact_table, part)
             earlier = (fresh_table(spark, self.fact_table).where(F.col(BATCH_COLUMN) != part)
                        .agg(F.max("month").alias("m")).first()["m"])
-            earlier_col = F.lit(earlier).cast("timestamp_ntz")
+            earlier_col = time_literal(earlier) if earlier is not None else F.lit(None).cast("timestamp_ntz")
             if self.insert_col:
                 # One audit row per insert, in commit order: the latest month
                 # of all fact rows up to and including that insert.

@@ -19,6 +19,7 @@ from dockyard.functions.timeops import (
     in_month,
     month_start,
     parse_zone_less_literal,
+    time_literal,
 )
 
 
@@ -33,6 +34,17 @@ def test_day_and_month_start_ignore_session_zone(spark):
     assert row.m == dt.datetime(2023, 3, 1)
 
 
+def test_ranges_do_not_move_with_the_session_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2023, 12, 31, 22, 0),), (dt.datetime(2024, 1, 31, 22, 0),)],
+                               "ts timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        kept = [r.ts for r in df.where(in_month("ts", "2024-01-01T00:00:00Z")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert kept == [dt.datetime(2024, 1, 31, 22, 0)]
+
+
 def test_whole_day_range_keeps_last_microsecond_and_drops_next_midnight(spark):
     times = [dt.datetime(2020, 10, 15, 23, 59, 59, 999999), dt.datetime(2020, 10, 16),
              dt.datetime(2020, 10, 18, 23, 59, 59, 999999), dt.datetime(2020, 10, 19), None]
@@ -142,11 +154,11 @@ def test_ranges_equal_their_truncating_forms(spark, times, first, days):
     last = first + dt.timedelta(days=days)
     df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
     ranged = df.select(in_days("ts", first.isoformat(), last.isoformat()).alias("a"),
-                       day_start("ts").between(F.lit(dt.datetime.combine(first, dt.time())),
-                                               F.lit(dt.datetime.combine(last, dt.time())))
+                       day_start("ts").between(time_literal(dt.datetime.combine(first, dt.time())),
+                                               time_literal(dt.datetime.combine(last, dt.time())))
                        .alias("b"),
                        in_month("ts", f"{first.year}-{first.month:02d}-01T00:00:00Z").alias("c"),
-                       (month_start("ts") == F.lit(dt.datetime(first.year, first.month, 1)))
+                       (month_start("ts") == time_literal(dt.datetime(first.year, first.month, 1)))
                        .alias("d")).collect()
     for r in ranged:
         assert bool(r.a) == bool(r.b) and bool(r.c) == bool(r.d)
