@@ -150,7 +150,7 @@ TRIP_ROW_COUNT_SQL = "SELECT count(*) AS n FROM trips"
 
 
 def trip_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of trips rows; Spark answers it from Parquet footers."""
+    """Number of trips rows; the scan reads no column values (an empty read schema)."""
     return _trips(spark, data_dir).agg(F.count(F.lit(1)).alias("n"))
 
 
