@@ -88,6 +88,10 @@ class ChangeStream:
         """True when unconsumed rows exist."""
         return not self.peek().isEmpty()
 
+    def has_data_row(self) -> DataFrame:
+        """One row, ``has_data``: whether unconsumed rows exist; reads at most one row."""
+        return self.peek().limit(1).agg((F.count(F.lit(1)) > 0).alias("has_data"))
+
     def actions(self) -> DataFrame:
         """The distinct kinds of change waiting."""
         return self.peek().select("action", "is_update").distinct()
