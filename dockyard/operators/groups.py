@@ -10,6 +10,8 @@ execution splits any hot key's rows over several tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,7 +74,7 @@ def materialize_measured(df: DataFrame, location: str) -> tuple[DataFrame, int,
     size, both observed during the write at no extra pass.  The stored copy
     also cuts the lineage, so a lost executor recomputes nothing before it.
     """
-    obs = Observation("measured")
+    obs = Observation(f"measured_{uuid.uuid4().hex}")
     row = value_bytes(F.struct(*df.columns), df.schema)
     measured = df.observe(
         obs,

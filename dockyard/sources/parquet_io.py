@@ -10,6 +10,8 @@ file schema itself and a column without an exact match loads as NULL.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from pyspark.sql import types as T
 def export_parquet(df: DataFrame, location: str, upper_case: bool = True) -> int:
     """Write ``df`` to ``location`` as Parquet, replacing it; return the rows written."""
     out = df.toDF(*[c.upper() for c in df.columns]) if upper_case else df
-    obs = Observation("exported")
+    obs = Observation(f"exported_{uuid.uuid4().hex}")
     out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(location)
     return int(obs.get["rows"])
 
