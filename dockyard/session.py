@@ -106,6 +106,7 @@ class Workspace:
         self._database_ready = False
 
     def path(self, *parts: str) -> str:
+        """A path inside this run's folder."""
         return os.path.join(self.root, *parts)
 
     def table(self, name: str) -> str:

@@ -24,6 +24,7 @@ def consumer_id(checkpoint: str) -> str:
 
 
 def batch_partition(consumer: str, batch_id: int) -> str:
+    """The partition value a consumer's micro-batch writes under."""
     return f"{consumer}-{batch_id:012d}"
 
 

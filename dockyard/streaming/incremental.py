@@ -102,9 +102,11 @@ class MonthlyFactRefresh:
         return self.changes.consume(self.process, once=False, interval=interval)
 
     def facts(self) -> DataFrame:
+        """The fact table's rows."""
         return table_rows(self.spark, self.fact_table)
 
     def log(self) -> DataFrame:
+        """The audit log's rows."""
         return table_rows(self.spark, self.log_table)
 
 

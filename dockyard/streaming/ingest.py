@@ -56,6 +56,7 @@ class IngestTables:
     checkpoint: str
 
     def prepare(self, spark: SparkSession, schema: T.StructType) -> None:
+        """Create the target and ledger tables if absent."""
         create_batched_table(spark, self.target, schema, self.target_location)
         create_batched_table(spark, self.ledger, INGEST_LEDGER, self.ledger_location)
 
