@@ -60,7 +60,7 @@ def parse_zone_less_literal(text: str) -> dt.datetime:
 
 
 def add_months(value: dt.datetime, months: int) -> dt.datetime:
-    """The same instant ``months`` calendar months later (day of month kept)."""
+    """The instant ``months`` calendar months after a month start."""
     total = value.year * 12 + value.month - 1 + months
     return value.replace(year=total // 12, month=total % 12 + 1)
 
