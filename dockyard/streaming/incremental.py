@@ -64,9 +64,8 @@ class MonthlyFactRefresh:
         by = (self.insert_col,) if self.insert_col else ()
         facts = monthly_fact(changes, by=by).persist()
         try:
-            if facts.isEmpty():
-                # A batch of empty files: nothing to append, nothing to log.
-                return
+            # A batch of empty files appends no fact row, and its log below
+            # (grouped, never a global aggregate) has no row either.
             overwrite_batch(facts.select(*FACT_COLUMNS), self.fact_table, part)
             earlier = (fresh_table(spark, self.fact_table).where(F.col(BATCH_COLUMN) != part)
                        .agg(F.max("month").alias("m")).first()["m"])
@@ -80,8 +79,9 @@ class MonthlyFactRefresh:
                     F.greatest(F.max("m").over(upto), earlier_col).alias("max_loaded_month"),
                     self._now().alias("inserted_date"))
             else:
-                log = facts.agg(F.greatest(F.max("month"), earlier_col).alias("max_loaded_month")) \
-                           .select("max_loaded_month", self._now().alias("inserted_date"))
+                log = (facts.groupBy(F.lit(1))
+                            .agg(F.greatest(F.max("month"), earlier_col).alias("max_loaded_month"))
+                            .select("max_loaded_month", self._now().alias("inserted_date")))
             overwrite_batch(log, self.log_table, part)
         finally:
             facts.unpersist()

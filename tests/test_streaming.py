@@ -159,3 +159,12 @@ def test_refresh_repeats_on_a_timer_and_idle_triggers_write_nothing(spark):
         query.stop()
     assert tracked.refresh.facts().count() == 2
     assert tracked.refresh.log().count() == 2
+
+
+def test_an_empty_batch_appends_and_logs_nothing(spark):
+    from dockyard.streaming.changes import with_change_columns
+    for insert_col in ("appended_at", None):
+        ws = Workspace(spark, "empty_batch_test")
+        tracked = track_trip_changes(spark, ws, TRACKED_TRIPS, insert_col=insert_col)
+        tracked.refresh.process(with_change_columns(spark.createDataFrame([], TRACKED_TRIPS)), 0)
+        assert tracked.refresh.facts().count() == 0 and tracked.refresh.log().count() == 0
