@@ -94,3 +94,17 @@ def test_measured_size_follows_the_data(spark, scratch):
     stored, rows, size = materialize_measured(df, os.path.join(scratch, "m"))
     assert rows == 2 and stored.count() == 2
     assert 100 + 1 + 3 * 4 + 2 <= size <= 400
+
+
+def test_the_three_station_day_layouts(spark):
+    trips = spark.createDataFrame([_trip(1), _trip(2)], TRIPS)
+    for layout, station_key, element_keys in [
+            ("first", "stationId", ["duration", "endStation", "membershipType", "userbirthYear",
+                                    "verificationMethod"]),
+            ("second", "stationStation", ["duration", "endStation", "membershipType", "startStation",
+                                          "userbirthYear", "verificationMethod"]),
+            ("stored", "stationName", ["duration", "endStation", "membershipType", "startStation",
+                                       "userDetails"])]:
+        doc = docs.station_day_documents(trips, one_per_group=True, layout=layout).first().doc
+        assert doc.__fields__[0] == station_key and doc[station_key] == "448"
+        assert sorted(doc.trips[0].asDict()) == element_keys
