@@ -52,8 +52,3 @@ FACT_LOG = T.StructType([
     T.StructField("max_loaded_month", TIME, True),
     T.StructField("inserted_date", TIME, True),
 ])
-
-
-def all_text(names: list[str]) -> T.StructType:
-    """A schema of nullable text columns, for reading files before validation."""
-    return T.StructType([T.StructField(n, TEXT, True) for n in names])
