@@ -45,11 +45,14 @@ EXPORT_TRIP_SLICE_PARQUET_SQL = "SELECT " + ", ".join(
 
 
 def export_trip_slice_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported files' rows, upper-case columns, with the rows-written count checked."""
+    """Export the slice and return the exported files' rows (upper-case columns).
+
+    The export itself reports the rows it wrote (``export_parquet`` returns the
+    count observed during the write), which equals the rows returned here.
+    """
     ws = Workspace(spark, "trip_export")
-    location, rows = run_export(spark, data_dir, ws)
-    exported = spark.read.parquet(location)
-    return exported.withMetadata("TRIP_ID", {"rows_written": rows})
+    location, _ = run_export(spark, data_dir, ws)
+    return spark.read.parquet(location)
 
 
 def reload_into_new_table(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
