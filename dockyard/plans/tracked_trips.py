@@ -18,7 +18,7 @@ from dockyard.functions.timeops import in_month, month_start
 from dockyard.schemas import MONTHLY_FACT
 from dockyard.session import Workspace
 from dockyard.sources.tables import create_table_like, insert_into, read_table
-from dockyard.streaming.changes import ChangeStream
+from dockyard.streaming.changes import ChangeStream, create_tracked_table
 from dockyard.streaming.incremental import MonthlyFactRefresh
 
 # The three monthly inserts that fill the tracked copy, as ISO month literals.
@@ -77,8 +77,7 @@ def track_trip_changes(spark: SparkSession, ws: Workspace, schema: T.StructType,
                        fact_schema: T.StructType = MONTHLY_FACT, clock=None) -> TrackedTrips:
     """Create the tracked table (if absent) and its consumer in ``ws``."""
     table, location = ws.table("trips_tracked"), ws.path("trips_tracked")
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet LOCATION '{location}'")
+    create_tracked_table(spark, table, schema, location)
     changes = ChangeStream(spark, location, schema, ws.path("fact_consumer"),
                            ws.table("consumed_files"))
     refresh = MonthlyFactRefresh(spark, changes, ws.table("fact_rides"), ws.path("fact_rides"),

@@ -44,11 +44,25 @@ def with_change_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"action": F.lit("INSERT"), "is_update": F.lit(False)})
 
 
+def create_tracked_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> None:
+    """Create an append-only tracked table if absent, with its folder in place.
+
+    The folder is made by one empty append at creation, so that the table can
+    be listed and watched before its first insert.
+    """
+    if spark.catalog.tableExists(name.replace("`", "")):
+        return
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
+    spark.createDataFrame([], schema).write.mode("append").parquet(location)
+
+
 class ChangeStream:
     """Unconsumed inserts of the table stored at ``table_location``.
 
     ``consumer_root`` holds the consumer's checkpoint and its ledger table,
-    named ``ledger_table``.
+    named ``ledger_table``.  The table's folder must exist (see
+    ``create_tracked_table``).
     """
 
     def __init__(self, spark: SparkSession, table_location: str, schema: T.StructType,
@@ -61,9 +75,6 @@ class ChangeStream:
         self.consumer = consumer_id(self.checkpoint)
         create_batched_table(spark, ledger_table, CONSUMED_FILES,
                              os.path.join(consumer_root, "consumed_files"))
-        # An empty append makes sure the table folder exists, so that listing
-        # and watching it work before the first insert.
-        spark.createDataFrame([], schema).write.mode("append").parquet(table_location)
 
     def pending_files(self) -> list[str]:
         """Files of the table the consumer has not taken yet.
