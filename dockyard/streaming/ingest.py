@@ -9,7 +9,10 @@ partition (see ``batches``) and records the files it loaded in a ledger.
 Two loaders:
 
 * ``start_csv_ingest``: a fixed-schema CSV file with a header line per file,
-  loaded as is (the sign-up landing table);
+  loaded as is (the sign-up landing table).  Header lines are recognised by
+  their content (the column names), so every file, even one holding only its
+  header, reaches the ledger, and a file without a header keeps its first
+  record;
 * ``start_validated_ingest``: headerless CSV lines validated like the bulk
   load, so a file with any unconvertible value is rejected whole.  Files are
   complete within a micro-batch, so the decision is made per batch.
@@ -68,20 +71,30 @@ def _trigger(writer, once: bool, interval: str):
 def start_csv_ingest(spark: SparkSession, stage: str, schema: T.StructType, tables: IngestTables,
                      header: bool = True, once: bool = True, interval: str = "1 minute",
                      max_files: int = DEFAULT_MAX_FILES) -> StreamingQuery:
-    """Watch ``stage`` and append every new file's records to ``tables.target``."""
+    """Watch ``stage`` and append every new file's records to ``tables.target``.
+
+    With ``header`` the line whose fields are the column names is skipped.
+    """
     tables.prepare(spark, schema)
     consumer = consumer_id(tables.checkpoint)
     names = [f.name for f in schema.fields]
     source = (spark.readStream.schema(schema).options(**CSV_OPTIONS)
-              .option("header", header).option("recursiveFileLookup", True)
+              .option("header", False).option("recursiveFileLookup", True)
               .option("maxFilesPerTrigger", max_files)
               .csv(stage)
               .select(*names, F.col("_metadata.file_path").alias("_file")))
+    is_header = F.lit(False)
+    if header:
+        is_header = F.lit(True)
+        for n in names:
+            is_header = is_header & F.coalesce(F.col(n) == F.lit(n), F.lit(False))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         part = batch_partition(consumer, batch_id)
-        overwrite_batch(batch.select(*names), tables.target, part)
-        files = (batch.groupBy("_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
+        marked = batch.withColumn("_header", is_header)
+        overwrite_batch(marked.where(~F.col("_header")).select(*names), tables.target, part)
+        files = (marked.groupBy("_file")
+                 .agg(F.count(F.when(~F.col("_header"), 1)).alias("rows_loaded"))
                  .select(F.col("_file").alias("file_path"), F.lit("LOADED").alias("status"),
                          "rows_loaded"))
         overwrite_batch(files, tables.ledger, part)

@@ -52,10 +52,11 @@ def test_ingest_loads_each_file_once_even_after_truncate(spark):
     assert loaded_rows(spark, tables.target).count() == 0
 
     _write(os.path.join(stage, "2024/01/06/b.csv"), [HEADER, "3,Cy,Oh,cy@x.org,X,Town"])
+    _write(os.path.join(stage, "2024/01/07/empty.csv"), [HEADER])
     start_csv_ingest(spark, stage, PEOPLE, tables).awaitTermination()
     assert [r.id for r in loaded_rows(spark, tables.target).collect()] == ["3"]
     status = ingest_status(spark, stage, tables.ledger).first()
-    assert (status.files_loaded, status.files_pending, status.rows_loaded) == (2, 0, 3)
+    assert (status.files_loaded, status.files_pending, status.rows_loaded) == (3, 0, 3)
 
 
 def test_validated_ingest_rejects_a_bad_file_whole(spark):
