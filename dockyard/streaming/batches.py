@@ -1,10 +1,11 @@
-"""Idempotent writes from micro-batches.
-
-``foreachBatch`` may run a batch again after a failure.  Each batch therefore
-writes into its own partition of the target table, named after the consumer
-(its checkpoint) and the batch id, with ``INSERT OVERWRITE ... PARTITION``: a
-replay replaces exactly what the first attempt wrote.  A new checkpoint
-restarts batch ids at 0, which is why the consumer is part of the name.
+"""Idempotent writes: one table partition per writing batch.
+
+``foreachBatch`` may run a batch again after a failure, and a bulk load may be
+interrupted between its writes.  Each batch or load therefore writes into its
+own partition of the target table with ``INSERT OVERWRITE ... PARTITION``: a
+replay replaces exactly what the first attempt wrote.  Streaming partitions are
+named after the consumer (its checkpoint) and the batch id, since a new
+checkpoint restarts batch ids at 0.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-BATCH_COLUMN = "refresh_batch"
+BATCH_COLUMN = "write_batch"
 
 
 def consumer_id(checkpoint: str) -> str:
@@ -61,6 +62,19 @@ def fresh_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def written_batches(spark: SparkSession, table: str) -> list[str]:
+    """The batch partitions a table holds (one per write: catalog metadata)."""
+    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    prefix = f"{BATCH_COLUMN}="
+    return [r[0][len(prefix):] for r in rows if r[0].startswith(prefix)]
+
+
+def drop_batch(spark: SparkSession, table: str, partition: str) -> None:
+    """Remove one batch partition's rows."""
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{BATCH_COLUMN}` = '{partition}')")
+    spark.catalog.refreshTable(table.replace("`", ""))
+
+
 def table_rows(spark: SparkSession, table: str) -> DataFrame:
     """A batched table without its batch column, freshly listed."""
     return fresh_table(spark, table).drop(BATCH_COLUMN)
