@@ -5,7 +5,9 @@ Instead the group values are aggregated (with map-side partial aggregation),
 written to the shared folder, measured, and joined back on the group keys with
 NULL matching NULL.  The written side is broadcast only when its measured size
 is under the limit; otherwise both sides are shuffled on the keys and adaptive
-execution splits any hot key's rows over several tasks.
+execution splits any hot key's rows over several tasks.  (Storing the group side
+bucketed would save its shuffle, but a bucketed side turns off that skew split,
+and a key may hold a large share of the rows.)
 """
 
 from __future__ import annotations
