@@ -108,3 +108,28 @@ def test_the_three_station_day_layouts(spark):
         doc = docs.station_day_documents(trips, one_per_group=True, layout=layout).first().doc
         assert doc.__fields__[0] == station_key and doc[station_key] == "448"
         assert sorted(doc.trips[0].asDict()) == element_keys
+
+
+def test_a_hot_key_is_split_over_several_tasks(spark, scratch):
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        # Eight rows in ten share one key.
+        df = spark.range(100000).select(
+            F.when(F.col("id") % 10 < 8, F.lit("hot"))
+             .otherwise((F.col("id") % 1000).cast("string")).alias("k"),
+            F.col("id").alias("v"))
+        out = attach_group_values(df, ["k"], {"n": F.count(F.lit(1))},
+                                  os.path.join(scratch, "g"), limit=0)
+        rows = out.where("k = 'hot'").select("n").distinct().collect()
+        final = out._jdf.queryExecution().executedPlan().toString()
+        out.collect()
+        final = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert [r.n for r in rows] == [80000]
+    assert "SortMergeJoin(skew=true)" in final
