@@ -125,7 +125,6 @@ def test_a_hot_key_is_split_over_several_tasks(spark, scratch):
         out = attach_group_values(df, ["k"], {"n": F.count(F.lit(1))},
                                   os.path.join(scratch, "g"), limit=0)
         rows = out.where("k = 'hot'").select("n").distinct().collect()
-        final = out._jdf.queryExecution().executedPlan().toString()
         out.collect()
         final = out._jdf.queryExecution().executedPlan().toString()
     finally:
