@@ -56,8 +56,12 @@ def publish_monthly_summary(spark: SparkSession, data_dir: str,
 
 
 def publish_summary(summary: DataFrame, location: str) -> None:
-    """Write a summary snapshot to its own location; a rerun replaces it."""
-    summary.coalesce(1).write.mode("overwrite").parquet(location)
+    """Write a summary snapshot to its own location; a rerun replaces it.
+
+    A summary has one row per month, so it is gathered into one file; the
+    repartition keeps the aggregation before it parallel.
+    """
+    summary.repartition(1).write.mode("overwrite").parquet(location)
 
 
 MONTHLY_TRIP_COUNTS_SQL = """
