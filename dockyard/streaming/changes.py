@@ -116,6 +116,11 @@ class ChangeStream:
         replayed batch rewrites the same partitions.  With ``once`` the
         stream stops after taking everything present (and runs no batch when
         nothing is new); otherwise it polls every ``interval``.
+
+        Batches are not capped by file count: a cap could split one insert's
+        files over two batches, and a consumer aggregating per insert would then
+        write two rows for it.  A backlog is one larger batch, aggregated like
+        any other distributed job.
         """
         source = (self.spark.readStream.schema(self.schema).parquet(self.location)
                   .select("*", F.col("_metadata.file_path").alias(FILE_COLUMN)))
