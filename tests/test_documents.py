@@ -132,3 +132,27 @@ def test_a_hot_key_is_split_over_several_tasks(spark, scratch):
             spark.conf.unset(key)
     assert [r.n for r in rows] == [80000]
     assert "SortMergeJoin(skew=true)" in final
+
+
+def test_grouped_documents_match_a_python_grouping(spark, data_root):
+    import pyarrow.parquet as pq
+    from collections import defaultdict
+
+    from dockyard.plans.trip_documents import station_day_documents_grouped
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    expected = defaultdict(list)
+    for t in pq.read_table(os.path.join(data_dir, "trips.parquet")).to_pylist():
+        if t["starttime"] is None:
+            continue
+        day = dt.datetime.combine(t["starttime"].date(), dt.time())
+        expected[(t["start_station_id"], day)].append(
+            (t["start_station_id"], t["duration"], t["end_station_id"], t["membership_type"],
+             (t["user_name"], t["user_birth_date"])))
+    got = {}
+    for r in station_day_documents_grouped(spark, data_dir).collect():
+        elements = [(e.startStation, e.duration, e.endStation, e.membershipType,
+                     (e.userDetails.userName, e.userDetails.userbirthYear)) for e in r.trips]
+        assert r.trip_count == len(elements)
+        got[(r.station_name, r.day)] = sorted(elements, key=repr)
+    assert got == {k: sorted(v, key=repr) for k, v in expected.items()}
