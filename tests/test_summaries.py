@@ -70,3 +70,17 @@ def test_batch_facts_add_up_to_the_one_shot_fact(spark, rows, cut):
                 total = r.total_duration if total is None else total + r.total_duration
             split[r.month] = (rides + r.number_of_rides, total)
     assert split == one_shot
+
+
+def test_preview_is_at_most_a_hundred_rows_of_trips(spark, data_root):
+    from collections import Counter
+
+    from dockyard.plans.trip_reports import trip_preview
+    from tests.helpers import normalize
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    trips = Counter(normalize(tuple(r)) for r in
+                    spark.read.parquet(os.path.join(data_dir, "trips.parquet")).collect())
+    preview = Counter(normalize(tuple(r)) for r in trip_preview(spark, data_dir).collect())
+    assert sum(preview.values()) == min(100, sum(trips.values()))
+    assert all(trips[row] >= n for row, n in preview.items())
