@@ -69,12 +69,6 @@ def written_batches(spark: SparkSession, table: str) -> list[str]:
     return [r[0][len(prefix):] for r in rows if r[0].startswith(prefix)]
 
 
-def drop_batch(spark: SparkSession, table: str, partition: str) -> None:
-    """Remove one batch partition's rows."""
-    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{BATCH_COLUMN}` = '{partition}')")
-    spark.catalog.refreshTable(table.replace("`", ""))
-
-
 def table_rows(spark: SparkSession, table: str) -> DataFrame:
     """A batched table without its batch column, freshly listed."""
     return fresh_table(spark, table).drop(BATCH_COLUMN)
