@@ -70,7 +70,7 @@ def value_bytes(value: Column, dtype: T.DataType) -> Column:
 
 
 def materialize_measured(df: DataFrame, location: str) -> tuple[DataFrame, int, int]:
-    """Write ``df`` as Parquet under ``location`` and read it back.
+    """Write ``df`` as Parquet under the new folder ``location`` and read it back.
 
     Returns the stored frame, its row count and an estimate of its in-memory
     size, both observed during the write at no extra pass.  The stored copy
@@ -83,7 +83,8 @@ def materialize_measured(df: DataFrame, location: str) -> tuple[DataFrame, int,
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(row + 8), F.lit(0)).alias("bytes"),
     )
-    measured.write.mode("overwrite").parquet(location)
+    # A fresh location: an existing one is an error, never overwritten.
+    measured.write.mode("errorifexists").parquet(location)
     stats = obs.get
     stored = df.sparkSession.read.parquet(location)
     return stored, int(stats["rows"]), int(stats["bytes"])
