@@ -110,3 +110,17 @@ def test_repeat_rows_in_chunks(spark):
     df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "k string, n bigint")
     got = sorted(r.k for r in repeat_rows(df, "n", chunk=2).collect())
     assert got == ["a"] * 7 + ["b"] + ["c"] * 3
+
+
+def test_short_and_qualified_names_read_the_same_rows(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    ws = Workspace(spark, "names_test")
+    qualified = register_table(spark, ws.table("trips"), os.path.join(data_dir, "trips.parquet"))
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(ws.database)
+    try:
+        short = spark.table("Trips")
+        assert short.count() == qualified.count() == \
+            spark.read.parquet(os.path.join(data_dir, "trips.parquet")).count()
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
