@@ -162,3 +162,34 @@ def test_ranges_equal_their_truncating_forms(spark, times, first, days):
                        .alias("d")).collect()
     for r in ranged:
         assert bool(r.a) == bool(r.b) and bool(r.c) == bool(r.d)
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("2024-01-01T00:00:00Z", dt.datetime(2024, 1, 1)),
+    ("2024-01-01 00:00:00", dt.datetime(2024, 1, 1)),
+    ("2024-01-01T05:30:00+02:00", dt.datetime(2024, 1, 1, 5, 30)),
+    ("2024-02-01", dt.datetime(2024, 2, 1)),
+    ("2024-01-01T00:00:00.25Z", dt.datetime(2024, 1, 1, 0, 0, 0, 250000)),
+])
+def test_iso_literals_read_as_zone_less(text, expected):
+    assert parse_zone_less_literal(text) == expected
+
+
+def test_bad_iso_literal_is_refused():
+    with pytest.raises(ValueError):
+        parse_zone_less_literal("January 2024")
+
+
+def test_in_month_rejects_a_literal_that_is_not_a_month_start(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 15),)], "ts timestamp_ntz")
+    assert df.where(in_month("ts", "2024-01-01T00:00:01Z")).count() == 0
+    assert df.where(in_month("ts", "2024-01-01T00:00:00Z")).count() == 1
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("5928.04", Decimal("5928.04")), (" 0448 ", Decimal("448.00")), ("448.0", Decimal("448.00")),
+    ("JC012", None), ("", None), (None, None)])
+def test_station_codes_as_numbers(spark, text, expected):
+    from dockyard.functions.numbers import text_as_decimal
+    df = spark.createDataFrame([(text,)], "s string")
+    assert df.select(text_as_decimal(F.trim("s"), scale=2).alias("n")).first().n == expected
