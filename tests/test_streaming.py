@@ -169,3 +169,21 @@ def test_an_empty_batch_appends_and_logs_nothing(spark):
         tracked = track_trip_changes(spark, ws, TRACKED_TRIPS, insert_col=insert_col)
         tracked.refresh.process(with_change_columns(spark.createDataFrame([], TRACKED_TRIPS)), 0)
         assert tracked.refresh.facts().count() == 0 and tracked.refresh.log().count() == 0
+
+
+def test_peek_reads_only_the_pending_files(spark):
+    ws = Workspace(spark, "peek_files_test")
+    tracked = track_trip_changes(spark, ws, TRACKED_TRIPS)
+    insert_into(spark.createDataFrame([_trip(1, JAN, 10, INSERT1)], TRACKED_TRIPS), tracked.table)
+    tracked.refresh.run_once()
+    def names(paths):
+        return {os.path.basename(p) for p in paths}
+
+    everything_before = names(spark.read.parquet(tracked.location).inputFiles())
+    insert_into(spark.createDataFrame([_trip(2, FEB, 20, INSERT2)], TRACKED_TRIPS), tracked.table)
+    new_files = names(spark.read.parquet(tracked.location).inputFiles()) - everything_before
+    peek = tracked.changes.peek()
+    read = names(peek.inputFiles())
+    # The consumed insert's files are not read; the new insert's are.
+    assert new_files <= read and not (read & everything_before - names(tracked.changes.pending_files()))
+    assert [r.trip_id for r in peek.collect()] == [Decimal(2)]
