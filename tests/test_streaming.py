@@ -187,3 +187,15 @@ def test_peek_reads_only_the_pending_files(spark):
     # The consumed insert's files are not read; the new insert's are.
     assert new_files <= read and not (read & everything_before - names(tracked.changes.pending_files()))
     assert [r.trip_id for r in peek.collect()] == [Decimal(2)]
+
+
+def test_status_counts_a_file_landed_after_the_run_as_pending(spark):
+    ws = Workspace(spark, "pending_test")
+    stage = ws.path("stage")
+    # Sign-ups made up for the test.
+    _write(os.path.join(stage, "a.csv"), [HEADER, "1,Ann,Lee,ann@x.org,F,Town"])
+    tables = _signup_tables(ws)
+    start_csv_ingest(spark, stage, PEOPLE, tables).awaitTermination()
+    _write(os.path.join(stage, "b.csv"), [HEADER, "2,Bo,Ng,bo@x.org,M,Town"])
+    status = ingest_status(spark, stage, tables.ledger).first()
+    assert (status.files_loaded, status.files_pending, status.rows_loaded) == (1, 1, 1)
