@@ -69,8 +69,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Reads the session's checkpoint folder.  Only a local session may fall back
     to a new temporary folder, which is then installed as its checkpoint folder.
+    A session without a local context (Spark Connect) reads the setting only.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder on storage "
+                           "that every executor can reach")
     current = sc.getCheckpointDir()
     if current:
         return current
