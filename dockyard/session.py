@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings every job in this library assumes: ANSI arithmetic, adaptive
@@ -73,7 +74,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     try:
         sc = spark.sparkContext
-    except Exception:
+    except (AttributeError, PySparkNotImplementedError):
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             return configured
