@@ -67,3 +67,35 @@ def test_refresh_that_fails_between_writes_reruns_without_duplicates(spark):
     rerun = track_trip_changes(spark, ws, TRACKED_TRIPS)
     assert rerun.refresh.run_once() is True
     assert rerun.refresh.facts().count() == 1 and rerun.refresh.log().count() == 1
+
+
+steps = st.lists(st.tuples(st.lists(st.sampled_from([1, 2, 3]), max_size=4), st.booleans()),
+                 min_size=1, max_size=3)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(plan=steps)
+def test_refreshes_count_every_inserted_row_once(spark, plan):
+    ws = Workspace(spark, "property_refresh")
+    tracked = track_trip_changes(spark, ws, TRACKED_TRIPS)
+    inserted, pairs, trip = [], set(), 0
+    for number, (months, refresh_after) in enumerate(plan):
+        commit = dt.datetime(2024, 5, 1) + dt.timedelta(days=number)
+        rows = []
+        for month in months:
+            trip += 1
+            rows.append((Decimal(trip), dt.datetime(2024, month, 10), None, Decimal(trip * 10),
+                         "448", None, "1", "classic", "1", "u", None, "F", "standard", "annual",
+                         "app", commit))
+            pairs.add((commit, month))
+        if rows:
+            insert_into(spark.createDataFrame(rows, TRACKED_TRIPS), tracked.table)
+            inserted += rows
+        if refresh_after:
+            tracked.refresh.run_once()
+    tracked.refresh.run_once()
+    facts = tracked.refresh.facts().collect()
+    assert len(facts) == len(pairs)
+    assert sum(r.number_of_rides for r in facts) == len(inserted)
+    assert sum(r.total_duration for r in facts) == sum(r[3] for r in inserted)
+    assert not tracked.changes.has_data()
