@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dockyard.plans.tracked_trips import track_trip_changes
@@ -199,3 +201,25 @@ def test_status_counts_a_file_landed_after_the_run_as_pending(spark):
     _write(os.path.join(stage, "b.csv"), [HEADER, "2,Bo,Ng,bo@x.org,M,Town"])
     status = ingest_status(spark, stage, tables.ledger).first()
     assert (status.files_loaded, status.files_pending, status.rows_loaded) == (1, 1, 1)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(waves=st.lists(st.tuples(st.lists(st.integers(0, 3), min_size=1, max_size=3), st.booleans()),
+                      min_size=1, max_size=3))
+def test_ingest_takes_every_landed_file_once(spark, waves):
+    ws = Workspace(spark, "ingest_property")
+    stage = ws.path("stage")
+    tables = _signup_tables(ws)
+    records, files = 0, 0
+    for wave, (sizes, run_after) in enumerate(waves):
+        for number, size in enumerate(sizes):
+            # Sign-ups made up for the test.
+            rows = [f"{wave}{number}{i},N,L,n{i}@x.org,F,Town" for i in range(size)]
+            _write(os.path.join(stage, f"w{wave}", f"f{number}.csv"), [HEADER] + rows)
+            records, files = records + size, files + 1
+        if run_after:
+            start_csv_ingest(spark, stage, PEOPLE, tables).awaitTermination()
+    start_csv_ingest(spark, stage, PEOPLE, tables).awaitTermination()
+    assert loaded_rows(spark, tables.target).count() == records
+    status = ingest_status(spark, stage, tables.ledger).first()
+    assert (status.files_loaded, status.files_pending, status.rows_loaded) == (files, 0, records)
