@@ -99,3 +99,34 @@ def test_refreshes_count_every_inserted_row_once(spark, plan):
     assert sum(r.number_of_rides for r in facts) == len(inserted)
     assert sum(r.total_duration for r in facts) == sum(r[3] for r in inserted)
     assert not tracked.changes.has_data()
+
+
+names = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("aZé Ωж中,\"'\\")), max_size=30))
+doc_rows = st.lists(st.tuples(st.sampled_from(["448", "0448", None]),
+                              st.sampled_from([dt.datetime(2020, 10, 16, 8), dt.datetime(2020, 10, 17, 9),
+                                               dt.datetime(2020, 10, 17, 23, 59, 59, 999999)]),
+                              st.one_of(st.none(), st.integers(0, 10**9).map(Decimal)),
+                              names, names), min_size=1, max_size=6)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=doc_rows)
+def test_documents_flatten_back_to_their_pairs(spark, rows):
+    from collections import Counter
+
+    from dockyard.operators import documents as docs
+
+    trips = spark.createDataFrame(
+        [(Decimal(i), t, None, d, s, n, "1", "classic", "1", n, b, "F", "standard", "annual", "app")
+         for i, (s, t, d, n, b) in enumerate(rows)], TRIPS)
+    root = tempfile.mkdtemp(prefix="dockyard-prop-docs-")
+    built = docs.station_day_documents(trips, os.path.join(root, "groups"))
+    stored = docs.store_documents(built, f"prop_docs_{os.path.basename(root).replace('-', '_')}",
+                                  os.path.join(root, "docs"))
+    got = Counter(tuple(r) for r in docs.flatten_documents(stored).collect())
+    expected = Counter()
+    for sa, ta, _, _, _ in rows:
+        for sb, tb, db, nb, bb in rows:
+            if sa == sb and ta.date() == tb.date():
+                expected[(dt.datetime.combine(ta.date(), dt.time()), sa, db, nb, "annual", nb, bb)] += 1
+    assert got == expected
