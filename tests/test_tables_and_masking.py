@@ -124,3 +124,15 @@ def test_short_and_qualified_names_read_the_same_rows(spark, data_root):
             spark.read.parquet(os.path.join(data_dir, "trips.parquet")).count()
     finally:
         spark.catalog.setCurrentDatabase(previous)
+
+
+def test_publishing_the_masked_copy_again_replaces_it(spark, data_root, scratch):
+    from dockyard.plans.governance import publish_masked_trips
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    target = os.path.join(scratch, "masked")
+    first = publish_masked_trips(spark, data_dir, target=target)
+    n = first.count()
+    again = publish_masked_trips(spark, data_dir, target=target)
+    assert again.count() == n == spark.read.parquet(target).count()
+    assert again.where("gender <> '****' OR user_birth_date <> '****'").count() == 0
