@@ -136,3 +136,11 @@ def test_publishing_the_masked_copy_again_replaces_it(spark, data_root, scratch)
     again = publish_masked_trips(spark, data_dir, target=target)
     assert again.count() == n == spark.read.parquet(target).count()
     assert again.where("gender <> '****' OR user_birth_date <> '****'").count() == 0
+
+
+def test_the_schema_clone_has_the_trips_columns_and_no_rows(spark, data_root):
+    from dockyard.plans.trip_reports import clone_trip_schema
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    clone = clone_trip_schema(spark, data_dir)
+    assert clone.schema == TRIPS and clone.count() == 0
