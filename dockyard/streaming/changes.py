@@ -142,7 +142,8 @@ def snapshot_changes(before: DataFrame, after: DataFrame, key: list[str]) -> Dat
 
     A new key is an ``INSERT``, a vanished key a ``DELETE``, and a changed
     row a flagged pair (``DELETE`` of the old row, ``INSERT`` of the new one,
-    both with ``is_update``).  Unchanged rows give nothing.
+    both with ``is_update``).  Unchanged rows give nothing.  Keys must be
+    unique within each snapshot; NULL key parts match NULL.
     """
     cols = before.columns
     old = before.select(*[F.col(c).alias(f"_old_{c}") for c in cols], F.lit(True).alias("_old"))
