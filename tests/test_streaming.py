@@ -223,3 +223,10 @@ def test_ingest_takes_every_landed_file_once(spark, waves):
     assert loaded_rows(spark, tables.target).count() == records
     status = ingest_status(spark, stage, tables.ledger).first()
     assert (status.files_loaded, status.files_pending, status.rows_loaded) == (files, 0, records)
+
+
+def test_snapshot_changes_match_null_key_parts(spark):
+    before = spark.createDataFrame([(None, "a"), (1, "b")], "k int, v string")
+    after = spark.createDataFrame([(None, "a"), (1, "c")], "k int, v string")
+    got = sorted(tuple(r) for r in snapshot_changes(before, after, ["k"]).collect())
+    assert got == [(1, "b", "DELETE", True), (1, "c", "INSERT", True)]
