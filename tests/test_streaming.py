@@ -230,3 +230,10 @@ def test_snapshot_changes_match_null_key_parts(spark):
     after = spark.createDataFrame([(None, "a"), (1, "c")], "k int, v string")
     got = sorted(tuple(r) for r in snapshot_changes(before, after, ["k"]).collect())
     assert got == [(1, "b", "DELETE", True), (1, "c", "INSERT", True)]
+
+
+def test_an_empty_tracked_table_has_no_changes(spark):
+    ws = Workspace(spark, "empty_tracked_test")
+    tracked = track_trip_changes(spark, ws, TRACKED_TRIPS)
+    assert tracked.changes.actions().count() == 0
+    assert tracked.changes.has_data_row().first().has_data is False
