@@ -168,3 +168,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                     F.when(F.col("component").isNull(), F.col("doc_id"))
                     .otherwise(F.col("first_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with the same columns and one document of each group of near copies.
+
+    The one with the smallest ``doc_id`` stays; see :func:`near_copies`.
+    """
+    copies = (near_copies(docs, shingle_words, percent).where("not kept")
+              .select(F.col("doc_id").alias("_copy")).distinct())
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_copy"]), "left_anti")
