@@ -2,8 +2,7 @@
 
 A bucket may hold a large share of all items, for instance thousands of near
 copies of one text.  First each item is compared with one item of each of its
-buckets, another one in every bucket; that already joins nearly all of a large
-group.  Then only items of buckets that still hold several groups are compared,
+buckets, by one of four orders; that already joins nearly all of a large group.  Then only items of buckets that still hold several groups are compared,
 those outside the bucket's largest group with all that are in another group than
 they are.  Every pair that shares a bucket is thus either compared or already
 known to be connected.
@@ -30,12 +29,12 @@ def connected_in_buckets(buckets: DataFrame, sketches: DataFrame,
     and must not turn away similar items; ``confirmed`` takes pairs ``a``, ``b``
     and returns those that are similar.  Returns ``node``, ``component``.
     """
-    # The bucket's number stirs the order of nodes, so each bucket has its own centre.
+    # The centre is the bucket's least node after stirring.  Similar items share many
+    # buckets, and with few ways to stir they mostly share the same few centres.
+    stir = F.xxhash64(F.col("bucket").bitwiseAND(3))
     shared = (buckets.groupBy("bucket")
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.min(F.col("node").bitwiseXOR(F.col("bucket"))).alias("stirred"))
-              .where("n > 1")
-              .select("bucket", F.col("stirred").bitwiseXOR(F.col("bucket")).alias("centre")))
+              .agg(F.count(F.lit(1)).alias("n"), F.min(F.col("node").bitwiseXOR(stir)).alias("stirred"))
+              .where("n > 1").select("bucket", F.col("stirred").bitwiseXOR(stir).alias("centre")))
     members = stored(buckets.join(shared, "bucket"), "members")
 
     def with_sketches(pairs: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ Lines are compared by their words in lower case.  Each line gets a SimHash over
 its distinct words: similar lines differ in few of its 64 bits.  The bits are cut
 into five blocks; lines that differ in at most three bits agree in at least two
 whole blocks, so every pair of blocks is a bucket to look in.  Candidates are
-confirmed by the edit distance of their texts.  Of each connected group of lines
+confirmed by the edit distance of their word sequences.  Of each connected group of lines
 the first occurrence stays, by ``doc_id`` and place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -21,7 +22,14 @@ from pyspark.sql import functions as F
 from dockyard.llm.buckets import connected_in_buckets
 from dockyard.llm.near_copies import WHITE_SPACE
 from dockyard.llm.storage import stored
-from dockyard.llm.textblocks import LOWER, mixed, text_blocks, text_bytes, word_hashes
+from dockyard.llm.textblocks import (
+    LOWER,
+    mixed,
+    ragged_binary,
+    text_blocks,
+    text_bytes,
+    word_hashes,
+)
 
 MOST_BITS = 3
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
@@ -77,29 +85,66 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [block["doc_id"].combine_chunks().take(rows), block["row_hash"].combine_chunks().take(rows),
              pa.array(numbers.astype("i4")), pa.array(_line_hashes(words, starts)),
-             pa.array(_simhashes(words, starts))],
-            ["doc_id", "row_hash", "line", "node", "sketch"])
+             pa.array(_simhashes(words, starts)),
+             pa.array(np.diff(starts, append=len(words)).astype("i4"))],
+            ["doc_id", "row_hash", "line", "node", "sketch", "words"])
 
 
-def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _line_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, block_bytes=4 * 1024 * 1024):
-        words, starts, text_of, numbers = _line_words(block["text"])
-        texts, lines, held = block["text"].to_pylist(), [], -1
-        out = []
-        for t, n in zip(text_of.tolist(), numbers.tolist()):
-            if t != held:
-                lines, held = texts[t].split("\n"), t
-            out.append(" ".join(lines[n].lower().split()))
+        words, starts, _, _ = _line_words(block["text"])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(_line_hashes(words, starts)), pa.array(out, pa.string())], ["node", "line_text"])
+            [pa.array(_line_hashes(words, starts)),
+             ragged_binary(words, np.append(starts[1:], len(words)) if len(starts) else starts)],
+            ["node", "sequence"])
+
+
+def within_distance(one: np.ndarray, two: np.ndarray, most: int) -> bool:
+    """Whether at most ``most`` words inserted, removed or replaced turn one into two."""
+    if abs(len(one) - len(two)) > most:
+        return False
+    n = min(len(one), len(two))
+    same = one[:n] == two[:n]
+    head = n if same.all() else int(same.argmin())
+    one, two = one[head:], two[head:]
+    n = min(len(one), len(two))
+    if n:
+        same = one[::-1][:n] == two[::-1][:n]
+        tail = n if same.all() else int(same.argmin())
+        one, two = one[:len(one) - tail], two[:len(two) - tail]
+    if min(len(one), len(two)) == 0 or max(len(one), len(two)) <= most:
+        return max(len(one), len(two)) <= most
+    # Distances of a beginning of one to those beginnings of two that are near in length.
+    places = np.arange(-most, most + 1)
+    row = np.where(places >= 0, places, most + 1)
+    for i in range(1, len(one) + 1):
+        at = i + places
+        word = two[np.clip(at - 1, 0, len(two) - 1)]
+        above = np.append(row[1:], most + 1) + 1
+        row = np.minimum(row + (word != one[i - 1]), above)
+        row = np.where((at < 0) | (at > len(two)), most + 1, np.where(at == 0, i, row))
+        row = np.minimum(np.minimum.accumulate(row - places) + places, most + 1)
+        if row.min() > most:
+            return False
+    return bool(row[len(two) - len(one) + most] <= most)
+
+
+def _near(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch.column("x"), batch.column("y")):
+            one, two = np.frombuffer(x.as_py(), "u8"), np.frombuffer(y.as_py(), "u8")
+            most = int((1 - similarity) * max(len(one), len(two)) + 1e-9)
+            keep.append(within_distance(one, two, most))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     """The lines of each document that repeat an earlier line of any document.
 
     Lines repeat if they have the same words, or if their SimHashes differ in at
-    most three bits and their edit distance is at most ``1 - similarity`` of the
-    longer one, or if a chain of such lines connects them.  Lines without words
+    most three bits and their edit distance in words is at most ``1 - similarity`` of
+    the longer one, or if a chain of such lines connects them.  Lines without words
     never repeat.  The first occurrence by ``doc_id`` (NULL last) and line stays.
 
     Returns ``row_hash`` (``xxhash64`` of ``doc_id`` and ``text``) and ``repeated``,
@@ -109,8 +154,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                         F.xxhash64("doc_id", "text").alias("row_hash"))
     lines = stored(texts.mapInArrow(
-        _lines, "doc_id bigint, row_hash bigint, line int, node bigint, sketch bigint"), "lines")
-    nodes = lines.groupBy("node").agg(F.first("sketch").alias("sketch"),
+        _lines, "doc_id bigint, row_hash bigint, line int, node bigint, sketch bigint, words int"), "lines")
+    nodes = lines.groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("words").alias("words"),
                                       F.min("row_hash").alias("row_hash"))
     nodes = stored(nodes, "distinct-lines")
 
@@ -119,7 +164,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
         one = F.shiftrightunsigned("sketch", a).bitwiseAND((1 << n) - 1)
         two = F.shiftrightunsigned("sketch", b).bitwiseAND((1 << m) - 1)
         keys.append(F.xxhash64(F.lit(5 * i + j), one, two))
-    buckets = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
+    # In a shorter line one other word already is too much: it repeats exactly or not.
+    buckets = (nodes.where(F.col("words") * (1 - similarity) + 1e-9 >= 1)
+               .select("node", F.explode(F.array(*keys)).alias("bucket")))
 
     def plausible(one: Column, two: Column) -> Column:
         return F.bit_count(one.bitwiseXOR(two)) <= MOST_BITS
@@ -128,15 +175,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         rows = nodes.join(wanted, "node").select("row_hash").distinct()
         held = (texts.join(rows, "row_hash").dropDuplicates(["row_hash"]).select("text")
-                .mapInArrow(_line_texts, "node bigint, line_text string"))
-        held = stored(held.join(wanted, "node").dropDuplicates(["node"]), "line-texts")
-        one = held.select(F.col("node").alias("a"), F.col("line_text").alias("x"))
-        two = held.select(F.col("node").alias("b"), F.col("line_text").alias("y"))
+                .mapInArrow(_line_sequences, "node bigint, sequence binary"))
+        held = stored(held.join(wanted, "node").dropDuplicates(["node"]), "sequences")
+        one = held.select(F.col("node").alias("a"), F.col("sequence").alias("x"))
+        two = held.select(F.col("node").alias("b"), F.col("sequence").alias("y"))
         return (pairs.join(one, "a").join(two, "b")
-                .withColumn("most", F.floor((1 - similarity) * F.greatest(F.length("x"), F.length("y"))
-                                            + 1e-9).cast("int"))
-                .where(F.abs(F.length("x") - F.length("y")) <= F.col("most"))
-                .where(F.expr("levenshtein(x, y, most) between 0 and most")).select("a", "b"))
+                .mapInArrow(partial(_near, similarity=similarity), "a bigint, b bigint"))
 
     groups = connected_in_buckets(buckets, nodes.select("node", "sketch"), plausible, confirmed)
     grouped = (lines.join(groups, "node", "left")

@@ -79,7 +79,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             bands.append(keys.view("i8"))
             parity = np.bincount((mixed(samples) % np.uint64(SKETCH_BITS)).astype("i8"),
                                  minlength=SKETCH_BITS) & 1
-            sketches.append(np.packbits(parity.astype("u1")).view("i8"))
+            sketches.append(np.append(np.packbits(parity.astype("u1")).view("i8"), len(shingles)))
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
             [block["doc_id"].combine_chunks().cast(pa.int64()), block["row_hash"].combine_chunks(),
@@ -106,17 +106,17 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def most_differing_bits(percent: int, deviations: float = 5) -> int:
+def most_differing_bits(percent: int, deviations: float = 4) -> int:
     """Bits in which the odd sketches of similar sets may differ.
 
-    What is expected at the least similarity, of which the share of equal samples
-    may fall short by ``deviations`` standard deviations, plus as many of the
-    sketch's own.
+    What is expected at the least similarity, plus ``deviations`` standard deviations:
+    chance decides which samples are equal, and which bits the others fall on.
     """
-    samples, j = BANDS * ROWS, percent / 100
-    differ = 2 * samples * min(1.0, 1 - j + deviations * math.sqrt(j * (1 - j) / samples))
-    bits = SKETCH_BITS * (1 - math.exp(-2 * differ / SKETCH_BITS)) / 2
-    return min(SKETCH_BITS, math.ceil(bits + deviations * math.sqrt(bits / 2)))
+    samples, apart = BANDS * ROWS, 1 - percent / 100
+    thinned = math.exp(-4 * samples * apart / SKETCH_BITS)
+    by_samples = 4 * thinned**2 * samples * apart * (1 - apart)
+    by_bits = SKETCH_BITS / 4 * (1 - thinned**2)
+    return math.ceil(SKETCH_BITS / 2 * (1 - thinned) + deviations * math.sqrt(by_samples + by_bits))
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -144,7 +144,10 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
     def plausible(one: Column, two: Column) -> Column:
         differing = [F.bit_count(one[k].bitwiseXOR(two[k])) for k in range(SKETCH_BITS // 64)]
-        return sum(differing[1:], differing[0]) <= limit
+        # The last entry is the set's size: similar sets can't differ much in it.
+        small, large = F.least(one[SKETCH_BITS // 64], two[SKETCH_BITS // 64]), F.greatest(
+            one[SKETCH_BITS // 64], two[SKETCH_BITS // 64])
+        return (small * 100 >= large * percent) & (sum(differing[1:], differing[0]) <= limit)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
