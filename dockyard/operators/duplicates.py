@@ -28,5 +28,5 @@ def repeated_keys(df: DataFrame, key: str, location: str) -> DataFrame:
     ids = F.broadcast(ids) if 0 < limit and size <= limit else ids.hint("merge")
     versions = (df.join(ids, key, "left_semi")
                   .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-                  .groupBy(key).agg(F.count(F.lit(1)).alias("versions")))
-    return repeated.join(versions, key).select(key, "copies", "versions")
+                  .groupBy(key).agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions")))
+    return versions.select(key, "copies", "versions")

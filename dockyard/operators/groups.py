@@ -21,15 +21,19 @@ from pyspark.sql import types as T
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+_UNITS = {"": 1, "b": 1, "k": 2**10, "kb": 2**10, "m": 2**20, "mb": 2**20, "g": 2**30, "gb": 2**30}
+
+
 def broadcast_limit(spark, default: int = DEFAULT_BROADCAST_BYTES) -> int:
     """The byte limit for broadcasting a measured side.
 
-    Follows ``spark.sql.autoBroadcastJoinThreshold`` when it is set higher
-    than the default, and never broadcasts when it is -1.
+    It is the session's ``spark.sql.autoBroadcastJoinThreshold``, lower or higher than
+    ``default``; -1 never broadcasts.
     """
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(default))
-    value = int(raw.rstrip("bB")) if raw.rstrip("bB").lstrip("-").isdigit() else default
-    return -1 if value < 0 else max(value, default)
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(default)).strip().lower()
+    number = raw.rstrip("bkmg")
+    value = int(number) * _UNITS[raw[len(number):]]
+    return -1 if value < 0 else value
 
 
 def fixed_width(dtype: T.DataType) -> int:

@@ -86,7 +86,9 @@ def monthly_unique_riders_approx(df: DataFrame, time_col: str = "starttime",
     (a hub) stays bounded in memory.  At ``k=14`` the relative standard error
     is about 0.8%, well inside 5%.
     """
-    sketch = F.hll_sketch_agg(rider_col, lg_config_k)
+    # The sketch leaves out empty texts, which count as a rider like any other: hash first.
+    rider = F.when(_col(rider_col).isNotNull(), F.xxhash64(_col(rider_col)))
+    sketch = F.hll_sketch_agg(rider, lg_config_k)
     return (df.groupBy(month_start(time_col).alias("ride_month"), *by)
               .agg(F.count(F.lit(1)).alias("number_of_trips"),
                    F.hll_sketch_estimate(sketch).cast("double").alias("approx_unique_users")))

@@ -23,7 +23,7 @@ SELECT CAST(date_trunc('month', starttime) AS TIMESTAMP) AS month,
        count(*) FILTER (WHERE duration >= 0 AND duration < 60) AS short_rides,
        count(*) FILTER (WHERE duration >= 86400) AS multi_day_rides,
        count(*) FILTER (WHERE stoptime < starttime) AS stop_before_start,
-       count(*) FILTER (WHERE stoptime IS NULL AND duration IS NOT NULL) AS missing_stoptime
+       count(*) FILTER (WHERE stoptime IS NULL) AS missing_stoptime
 FROM trips GROUP BY 1
 """
 
@@ -41,7 +41,7 @@ def trip_duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
                       count_where((d >= 0) & (d < SHORT_RIDE_SECONDS)).alias("short_rides"),
                       count_where(d >= MULTI_DAY_SECONDS).alias("multi_day_rides"),
                       count_where(F.col("stoptime") < F.col("starttime")).alias("stop_before_start"),
-                      count_where(F.col("stoptime").isNull() & d.isNotNull()).alias("missing_stoptime")))
+                      count_where(F.col("stoptime").isNull()).alias("missing_stoptime")))
 
 
 STATION_CODE_VARIANTS_SQL = """

@@ -65,11 +65,18 @@ def truncate_table(spark: SparkSession, qualified_name: str) -> None:
     """Remove every row and keep the table and its schema.
 
     Spark refuses ``TRUNCATE`` on tables with an explicit location, so those
-    are overwritten with no rows, which drops every partition as well.
+    are overwritten with no rows.  That must be a static overwrite: a dynamic one
+    replaces only the partitions it writes to, which here are none.
     """
     name = qualified_name.replace("`", "")
     if spark.catalog.getTable(name).tableType == "MANAGED":
         spark.sql(f"TRUNCATE TABLE {qualified_name}")
         return
     schema = spark.table(qualified_name).schema
-    spark.createDataFrame([], schema).write.insertInto(qualified_name, overwrite=True)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode, "static")
+    spark.conf.set(mode, "static")
+    try:
+        spark.createDataFrame([], schema).write.insertInto(qualified_name, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)

@@ -18,6 +18,10 @@ from pyspark.sql import types as T
 
 BATCH_COLUMN = "write_batch"
 
+# File streams forget files much older than the newest one they have seen, a week by
+# default.  Old files that land late must be taken too.
+ANY_AGE = "36500d"
+
 
 def consumer_id(checkpoint: str) -> str:
     """A stable short name for the consumer owning ``checkpoint``."""

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dockyard.streaming.batches import (
+    ANY_AGE,
     batch_partition,
     consumer_id,
     create_batched_table,
@@ -83,10 +84,10 @@ class ChangeStream:
         the pending paths, which the read needs, come back to the driver.
         """
         listed = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                  .load(self.location).select(F.col("path").alias("file_path")))
+                  .load(self.location).select("path", F.col("_metadata.file_path").alias("file_path")))
         consumed = table_rows(self.spark, self.ledger).select("file_path")
         pending = listed.join(consumed, "file_path", "left_anti").collect()
-        return sorted(r["file_path"] for r in pending)
+        return sorted(r["path"] for r in pending)
 
     def peek(self) -> DataFrame:
         """Unconsumed rows with ``action`` and ``is_update``; reading consumes nothing."""
@@ -122,7 +123,7 @@ class ChangeStream:
         write two rows for it.  A backlog is one larger batch, aggregated like
         any other distributed job.
         """
-        source = (self.spark.readStream.schema(self.schema).parquet(self.location)
+        source = (self.spark.readStream.schema(self.schema).option("maxFileAge", ANY_AGE).parquet(self.location)
                   .select("*", F.col("_metadata.file_path").alias(FILE_COLUMN)))
         ledger, consumer = self.ledger, self.consumer
 

@@ -9,10 +9,10 @@ partition (see ``batches``) and records the files it loaded in a ledger.
 Two loaders:
 
 * ``start_csv_ingest``: a fixed-schema CSV file with a header line per file,
-  loaded as is (the sign-up landing table).  Header lines are recognised by
-  their content (the column names), so every file, even one holding only its
-  header, reaches the ledger, and a file without a header keeps its first
-  record;
+  loaded as is (the sign-up landing table).  The header is each file's first
+  line, whatever it says; every other line is a record, even a blank one or one
+  that equals the header.  A file that holds only its header reaches the ledger
+  with no rows;
 * ``start_validated_ingest``: headerless CSV lines validated like the bulk
   load, so a file with any unconvertible value is rejected whole.  Files are
   complete within a micro-batch, so the decision is made per batch.
@@ -20,6 +20,7 @@ Two loaders:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from dockyard.functions.csv import CSV_OPTIONS
+from dockyard.functions.csv import split_fields
+from dockyard.operators.groups import materialize_measured
 from dockyard.schemas import TRIP_COLUMNS
 from dockyard.sources.stage import checked_lines, list_stage_folder
 from dockyard.streaming.batches import (
+    ANY_AGE,
     batch_partition,
     consumer_id,
     create_batched_table,
@@ -64,6 +67,20 @@ class IngestTables:
         create_batched_table(spark, self.ledger, INGEST_LEDGER, self.ledger_location)
 
 
+def _watched_lines(spark: SparkSession, stage: str, max_files: int) -> DataFrame:
+    """The lines of landing files, with their file, split and order."""
+    return (spark.readStream.format("text").option("recursiveFileLookup", True)
+            .option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE).load(stage)
+            .select(F.col("_metadata.file_path").alias("file_path"),
+                    F.col("_metadata.file_block_start").alias("_split"), F.col("value").alias("line")))
+
+
+def _stored_batch(batch: DataFrame, tables: "IngestTables", part: str) -> DataFrame:
+    """One stored copy of a batch, so that every step sees the same rows and reads them once."""
+    location = f"{tables.ledger_location}_work/{part}-{uuid.uuid4().hex}"
+    return materialize_measured(batch, location)[0]
+
+
 def _trigger(writer, once: bool, interval: str):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
 
@@ -73,33 +90,32 @@ def start_csv_ingest(spark: SparkSession, stage: str, schema: T.StructType, tabl
                      max_files: int = DEFAULT_MAX_FILES) -> StreamingQuery:
     """Watch ``stage`` and append every new file's records to ``tables.target``.
 
-    With ``header`` the line whose fields are the column names is skipped.
+    With ``header`` the first line of each file is skipped.
     """
     tables.prepare(spark, schema)
     consumer = consumer_id(tables.checkpoint)
     names = [f.name for f in schema.fields]
-    source = (spark.readStream.schema(schema).options(**CSV_OPTIONS)
-              .option("header", False).option("recursiveFileLookup", True)
-              .option("maxFilesPerTrigger", max_files)
-              .csv(stage)
-              .select(*names, F.col("_metadata.file_path").alias("_file")))
-    is_header = F.lit(False)
-    if header:
-        is_header = F.lit(True)
-        for n in names:
-            is_header = is_header & F.coalesce(F.col(n) == F.lit(n), F.lit(False))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         part = batch_partition(consumer, batch_id)
-        marked = batch.withColumn("_header", is_header)
-        overwrite_batch(marked.where(~F.col("_header")).select(*names), tables.target, part)
-        files = (marked.groupBy("_file")
-                 .agg(F.count(F.when(~F.col("_header"), 1)).alias("rows_loaded"))
-                 .select(F.col("_file").alias("file_path"), F.lit("LOADED").alias("status"),
-                         "rows_loaded"))
-        overwrite_batch(files, tables.ledger, part)
-
-    writer = source.writeStream.foreachBatch(load).option("checkpointLocation", tables.checkpoint)
+        lines = _stored_batch(batch.withColumn("_row", F.monotonically_increasing_id()), tables, part)
+        # Rows of a split keep their order, and a file's first split starts at its first byte.
+        files = lines.groupBy("file_path").agg(
+            F.min(F.when(F.col("_split") == 0, F.col("_row"))).alias("_first"),
+            F.count(F.lit(1)).alias("_lines"))
+        records = lines
+        if header:
+            records = (lines.join(F.broadcast(files.select("file_path", "_first")), "file_path")
+                       .where("_row != _first"))  # max_files rows at most
+        fields = records.select(split_fields("line", names).alias("_fields"))
+        overwrite_batch(fields.select(*[F.col("_fields")[f.name].cast(f.dataType).alias(f.name)
+                                        for f in schema.fields]), tables.target, part)
+        overwrite_batch(files.select("file_path", F.lit("LOADED").alias("status"),
+                                     (F.col("_lines") - int(header)).cast("bigint").alias("rows_loaded")),
+                        tables.ledger, part)
+
+    writer = (_watched_lines(spark, stage, max_files).writeStream.foreachBatch(load)
+              .option("checkpointLocation", tables.checkpoint))
     return _trigger(writer, once, interval).start()
 
 
@@ -115,14 +131,9 @@ def start_validated_ingest(spark: SparkSession, stage: str, tables: IngestTables
     tables.prepare(spark, schema)
     consumer = consumer_id(tables.checkpoint)
     names = [n for n, _ in columns]
-    source = (spark.readStream.format("text").option("recursiveFileLookup", True)
-              .option("maxFilesPerTrigger", max_files)
-              .load(stage)
-              .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")))
-
     def load(batch: DataFrame, batch_id: int) -> None:
         part = batch_partition(consumer, batch_id)
-        checked = checked_lines(batch, columns, keep=("file_path",))
+        checked = _stored_batch(checked_lines(batch, columns, keep=("file_path",)), tables, part)
         per_file = (checked.groupBy("file_path")
                     .agg(F.count(F.lit(1)).alias("_lines"),
                          F.count(F.when(F.col("bad"), 1)).alias("_bad")))
@@ -136,7 +147,8 @@ def start_validated_ingest(spark: SparkSession, stage: str, tables: IngestTables
         overwrite_batch(good, tables.target, part)
         overwrite_batch(report, tables.ledger, part)
 
-    writer = source.writeStream.foreachBatch(load).option("checkpointLocation", tables.checkpoint)
+    writer = (_watched_lines(spark, stage, max_files).writeStream.foreachBatch(load)
+              .option("checkpointLocation", tables.checkpoint))
     return _trigger(writer, once, interval).start()
 
 
