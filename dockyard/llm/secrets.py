@@ -22,6 +22,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockyard.llm.storage import new_folder
+
 # A token is a run of 16 or more characters that keys and their encodings are made of.
 TOKEN = re.compile(r"[A-Za-z0-9+/_=\-]{16,}")
 WORD = re.compile(r"[a-z]{4,}")
@@ -109,7 +111,10 @@ def train_secret_model(docs: DataFrame, labels: DataFrame, most_rows: int = 5_00
     rows = (chosen.mapInArrow(partial(_find, common=common), FINDINGS).join(known, ["doc_id", "start"])
             .select(array_to_vector("features").alias("vector"), "label"))
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=40, maxDepth=8, seed=3)
-    return SecretModel(forest.fit(rows), common)
+    # A loaded forest no longer refers to its training rows, and so can go to the executors.
+    location = new_folder(docs.sparkSession, "secret-forest")
+    forest.fit(rows).save(location)
+    return SecretModel(RandomForestClassificationModel.load(location), common)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:

@@ -97,7 +97,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str) -> DataFrame:
                     .select("row_hash"), "uncounted")
     new = (keyed.select("digest", "text", "row_hash").join(misses, "row_hash", "left_semi")
            .select("digest", "text")
-           .mapInArrow(partial(_counts, path=tokenizer_path), "digest string, n_tokens bigint"))
+           .mapInArrow(partial(_counts, path=tokenizer_path), "digest string, n_tokens bigint")
+           .dropDuplicates(["digest"]))  # rows may repeat as a whole
     new.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(cache)
     return (keyed.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "digest")
             .join(_cached(spark, cache, version), "digest", "left")
