@@ -79,7 +79,7 @@ def _simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, block_bytes=4 * 1024 * 1024):
+    for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         words, starts, text_of, numbers = _line_words(block["text"])
         rows = pa.array(text_of)
         yield pa.RecordBatch.from_arrays(
@@ -91,7 +91,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _line_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, block_bytes=4 * 1024 * 1024):
+    for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         words, starts, _, _ = _line_words(block["text"])
         yield pa.RecordBatch.from_arrays(
             [pa.array(_line_hashes(words, starts)),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dockyard.llm.textblocks import LOWER, text_blocks, text_bytes
 
 GRAM, BITS = 3, 16
-BLOCK = 8 * 1024 * 1024
+BLOCK = 4 * 1024 * 1024
 
 # First code points of writing systems, and of the ranges between them ("other").
 SCRIPTS = [(0x0000, "latin"), (0x0250, "other"), (0x0370, "greek"), (0x0400, "cyrillic"),

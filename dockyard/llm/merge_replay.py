@@ -195,3 +195,18 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())])
     return encoded.mapInArrow(partial(_decode, path=ranks_path), schema)
+
+
+def _round_trip(batches: Iterator[pa.RecordBatch], path: str, pattern: str) -> Iterator[pa.RecordBatch]:
+    return _decode(_encode(batches, path, pattern), path)
+
+
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str) -> DataFrame:
+    """What :func:`encode` returns, with ``decoded``, the bytes that the ids stand for.
+
+    Both ways run in one Python worker, which takes half the memory of two.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        partial(_round_trip, path=ranks_path, pattern=pattern),
+        f"doc_id {kind}, n_tokens bigint, ids binary, decoded binary")

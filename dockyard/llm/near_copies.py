@@ -61,7 +61,7 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, block_bytes=4 * 1024 * 1024):
+    for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         sizes, digests, bands, sketches = [], [], [], []
         for shingles in shingle_sets(block["text"], width):
             sizes.append(len(shingles))
@@ -89,7 +89,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, block_bytes=4 * 1024 * 1024):
+    for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         sets = [s.tobytes() for s in shingle_sets(block["text"], width)]
         yield pa.RecordBatch.from_arrays(
             [block["node"].combine_chunks(), pa.array(sets, pa.binary())], ["node", "shingles"])

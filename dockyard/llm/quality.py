@@ -28,7 +28,7 @@ from dockyard.llm.textblocks import LOWER, text_blocks, text_bytes, word_hashes
 GRAM, BITS = 4, 17
 # Two more features: words that repeat the one before them, and words that don't.
 FEATURES = 2**BITS + 2
-BLOCK = 8 * 1024 * 1024
+BLOCK = 2 * 1024 * 1024
 
 
 class Importance(NamedTuple):

@@ -100,7 +100,7 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     decoded from them.
     """
     path = _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    decoded = merge_replay.decode(merge_replay.encode(docs, path, WORD_PATTERN), path)
+    decoded = merge_replay.round_trip(docs, path, WORD_PATTERN)
     return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

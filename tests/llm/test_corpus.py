@@ -176,6 +176,9 @@ def test_merge_replay_gives_the_librarys_ids_and_the_text_back(odd, none):
     assert [bytes(r.decoded).decode() for r in rows] == texts
     for row, text in zip(rows, texts):
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text)
+    both = merge_replay.round_trip(odd, path, WORD_PATTERN)
+    assert sorted((bytes(r.decoded), bytes(r.ids)) for r in both.collect()) == [
+        (bytes(r.decoded), bytes(r.ids)) for r in sorted(rows, key=lambda r: (bytes(r.decoded), bytes(r.ids)))]
     assert merge_replay.encode(none, path, WORD_PATTERN).count() == 0
 
 
