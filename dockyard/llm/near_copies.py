@@ -4,8 +4,10 @@ Each document's set of word shingles is sampled by MinHash.  Bands of samples
 put similar documents into common buckets.  The samples are also folded into an
 odd sketch, a bitmap that holds the parity of what falls on each bit: the number
 of bits in which two sketches differ tells how many samples differ, and most
-precisely so when few do.  Pairs whose sketches allow the similarity are then
-confirmed on their whole sets, so no reported link rests on an estimate.
+precisely so when few do.  A second bitmap holds the parity of the whole set: two
+sets differ in at least as many shingles as their bitmaps do in bits, which rules
+out pairs of short texts for certain.  Pairs whose sketches allow the similarity are
+then confirmed on their whole sets, so no reported link rests on an estimate.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from dockyard.llm.textblocks import LOWER, in_sequence, mixed, text_blocks, text
 # A pair at similarity 0.8 shares none of 40 bands of 6 samples once in 190,000 times.
 BANDS, ROWS = 40, 6
 SKETCH_BITS = 512
+SET_BITS = 1024
+# A sketch is an array of longs: the samples' bitmap, the whole set's, and the set's size.
+SAMPLE_LONGS, SET_LONGS = SKETCH_BITS // 64, SET_BITS // 64
 
 # White space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = np.zeros(256, bool)
@@ -60,6 +65,12 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def parity_bits(values: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap as longs: for each bit, whether an odd number of ``values`` falls on it."""
+    parity = np.bincount((mixed(values) % np.uint64(bits)).astype("i8"), minlength=bits) & 1
+    return np.packbits(parity.astype("u1")).view("i8")
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         sizes, digests, bands, sketches = [], [], [], []
@@ -77,9 +88,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             for k in range(ROWS):
                 keys = mixed(keys + rows[:, k])
             bands.append(keys.view("i8"))
-            parity = np.bincount((mixed(samples) % np.uint64(SKETCH_BITS)).astype("i8"),
-                                 minlength=SKETCH_BITS) & 1
-            sketches.append(np.append(np.packbits(parity.astype("u1")).view("i8"), len(shingles)))
+            sketches.append(np.concatenate([parity_bits(samples, SKETCH_BITS),
+                                            parity_bits(shingles, SET_BITS), [len(shingles)]]))
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
             [block["doc_id"].combine_chunks().cast(pa.int64()), block["row_hash"].combine_chunks(),
@@ -143,11 +153,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     limit = most_differing_bits(percent)
 
     def plausible(one: Column, two: Column) -> Column:
-        differing = [F.bit_count(one[k].bitwiseXOR(two[k])) for k in range(SKETCH_BITS // 64)]
-        # The last entry is the set's size: similar sets can't differ much in it.
-        small, large = F.least(one[SKETCH_BITS // 64], two[SKETCH_BITS // 64]), F.greatest(
-            one[SKETCH_BITS // 64], two[SKETCH_BITS // 64])
-        return (small * 100 >= large * percent) & (sum(differing[1:], differing[0]) <= limit)
+        differing = [F.bit_count(one[k].bitwiseXOR(two[k])) for k in range(SAMPLE_LONGS + SET_LONGS)]
+        of_samples, of_sets = differing[:SAMPLE_LONGS], differing[SAMPLE_LONGS:]
+        size_one, size_two = one[SAMPLE_LONGS + SET_LONGS], two[SAMPLE_LONGS + SET_LONGS]
+        # Sets that share p % of their union differ in at most (100 - p) / (100 + p) of both sizes.
+        return ((F.least(size_one, size_two) * 100 >= F.greatest(size_one, size_two) * percent)
+                & (sum(of_samples[1:], of_samples[0]) <= limit)
+                & (sum(of_sets[1:], of_sets[0]) * (100 + percent) <= (size_one + size_two) * (100 - percent)))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
