@@ -2,9 +2,9 @@
 
 A bucket may hold a large share of all items, for instance thousands of near
 copies of one text.  First each item is compared with one item of each of its
-buckets, by one of four orders; that already joins nearly all of a large group.  Then only items of buckets that still hold several groups are compared,
-those outside the bucket's largest group with all that are in another group than
-they are.  Every pair that shares a bucket is thus either compared or already
+buckets, by one of four orders; that already joins nearly all of a large group.
+Then only items of buckets that still hold several groups are compared, those
+outside the bucket's largest group with all that are in another group than they are.  Every pair that shares a bucket is thus either compared or already
 known to be connected.
 """
 
@@ -35,7 +35,9 @@ def connected_in_buckets(buckets: DataFrame, sketches: DataFrame,
     shared = (buckets.groupBy("bucket")
               .agg(F.count(F.lit(1)).alias("n"), F.min(F.col("node").bitwiseXOR(stir)).alias("stirred"))
               .where("n > 1").select("bucket", F.col("stirred").bitwiseXOR(stir).alias("centre")))
-    members = stored(buckets.join(shared, "bucket"), "members")
+    # Most items are alone in their buckets.  Stored, the shared buckets have a known size,
+    # and Spark broadcasts them if that is small, instead of moving every item's buckets again.
+    members = stored(buckets.join(stored(shared, "shared-buckets"), "bucket"), "members")
 
     def with_sketches(pairs: DataFrame) -> DataFrame:
         return (pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("of_a")), "a")

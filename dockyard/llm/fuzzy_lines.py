@@ -57,6 +57,17 @@ def _line_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(mixed(words + mixed(place.astype("u8"))), starts)).view("i8")
 
 
+def _bit_counts(features: np.ndarray, first: np.ndarray, most: int) -> np.ndarray:
+    """For each run of ``features``, how many have each of the 64 bits set.
+
+    Bits far enough apart are summed within one integer; no run may be longer than ``most``.
+    """
+    lane = 8 if most < 2**8 else 32
+    lowest = np.uint64(sum(1 << k for k in range(0, 64, lane)))
+    sums = np.stack([np.add.reduceat((features >> np.uint64(k)) & lowest, first) for k in range(lane)], axis=1)
+    return sums.view(f"u{lane // 8}").reshape(len(first), lane, 64 // lane).transpose(0, 2, 1).reshape(-1, 64)
+
+
 def _simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each bit, whether most of a line's distinct words have it set."""
     lengths = np.diff(starts, append=len(words))
@@ -67,12 +78,12 @@ def _simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         upto = max(at + 1, int(np.searchsorted(starts, starts[at] + step)))
         end = starts[upto] if upto < len(starts) else len(words)
         line = np.repeat(np.arange(upto - at, dtype="u8"), lengths[at:upto])
-        distinct = np.unique((line << np.uint64(40)) | (words[starts[at]:end] >> np.uint64(24)))
+        distinct = np.sort((line << np.uint64(40)) | (words[starts[at]:end] >> np.uint64(24)))
+        distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])]
         first = np.searchsorted(distinct >> np.uint64(40), np.arange(upto - at, dtype="u8"))
         features = mixed(distinct & np.uint64(2**40 - 1))
-        bits = np.unpackbits(features.view("u1").reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, first, axis=0, dtype="i4")
-        most = 2 * ones > np.diff(first, append=len(distinct))[:, None]
+        held = np.diff(first, append=len(distinct))
+        most = 2 * _bit_counts(features, first, int(held.max())).astype("i8") > held[:, None]
         out[at:upto] = np.packbits(most, axis=1).view("i8")[:, 0]
         at = upto
     return out
@@ -190,6 +201,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     first = (grouped.groupBy("component")
              .agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
              .where("n > 1").drop("n"))
+    first = stored(first, "repeated-groups")
     return (grouped.join(first, "component").where("place != first")
             .groupBy("row_hash").agg(F.collect_set("line").alias("repeated")))
 
