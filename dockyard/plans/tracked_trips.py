@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockyard.functions.timeops import in_month, month_start
-from dockyard.schemas import MONTHLY_FACT
+from dockyard.schemas import MONTHLY_FACT, TRIP_NAMES
 from dockyard.session import Workspace
 from dockyard.sources.tables import create_table_like, insert_into, read_table
-from dockyard.streaming.changes import ChangeStream, create_tracked_table
+from dockyard.streaming.changes import (
+    ChangeStream,
+    create_tracked_table,
+    snapshot_at,
+    snapshot_changes,
+)
 from dockyard.streaming.incremental import MonthlyFactRefresh
 
 # The three monthly inserts that fill the tracked copy, as ISO month literals.
@@ -84,3 +89,33 @@ def track_trip_changes(spark: SparkSession, ws: Workspace, schema: T.StructType,
                                  ws.table("fact_rides_log"), ws.path("fact_rides_log"),
                                  insert_col=insert_col, fact_schema=fact_schema, clock=clock)
     return TrackedTrips(table, location, changes, refresh)
+
+
+_SNAPSHOT_VALUES = ", ".join(n for n in TRIP_NAMES if n != "trip_id")
+
+
+def _snapshot_sql(moment: str) -> str:
+    return f"""
+  SELECT trip_id, {_SNAPSHOT_VALUES} FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY change_id DESC) AS nth
+    FROM trip_changes WHERE committed_at <= TIMESTAMP '{moment}') AS log
+  WHERE nth = 1 AND operation <> 'DELETE'"""
+
+
+TRACKED_SNAPSHOT_CHANGES_SQL = f"""
+WITH old AS ({_snapshot_sql("2024-01-01 00:00:00")}),
+     new AS ({_snapshot_sql("2024-04-01 00:00:00")}),
+     gone AS (SELECT * FROM old EXCEPT SELECT * FROM new),
+     come AS (SELECT * FROM new EXCEPT SELECT * FROM old)
+SELECT *, 'DELETE' AS action, trip_id IN (SELECT trip_id FROM new) AS is_update FROM gone
+UNION ALL
+SELECT *, 'INSERT', trip_id IN (SELECT trip_id FROM old) FROM come
+"""
+
+
+def tracked_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the first quarter of 2024 changed in the trip table that ``trip_changes`` logs."""
+    log = read_table(spark, data_dir, "trip_changes").select(
+        "change_id", "committed_at", "operation", *TRIP_NAMES)
+    return snapshot_changes(snapshot_at(log, "2024-01-01 00:00:00", "trip_id"),
+                            snapshot_at(log, "2024-04-01 00:00:00", "trip_id"), ["trip_id"])

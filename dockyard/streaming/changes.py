@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -154,20 +154,31 @@ def snapshot_changes(before: DataFrame, after: DataFrame, key: list[str]) -> Dat
         term = old[f"_old_{k}"].eqNullSafe(new[f"_new_{k}"])
         cond = term if cond is None else cond & term
     pairs = old.join(new, cond, "full_outer")
-    old_present = F.col("_old").isNotNull()
-    new_present = F.col("_new").isNotNull()
+    in_old, in_new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
     same = F.lit(True)
     for c in cols:
         same = same & F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}"))
-    inserted = pairs.where(~old_present & new_present).select(
-        *[F.col(f"_new_{c}").alias(c) for c in cols], F.lit("INSERT").alias("action"),
-        F.lit(False).alias("is_update"))
-    deleted = pairs.where(old_present & ~new_present).select(
-        *[F.col(f"_old_{c}").alias(c) for c in cols], F.lit("DELETE").alias("action"),
-        F.lit(False).alias("is_update"))
-    changed = pairs.where(old_present & new_present & ~same)
-    update_old = changed.select(*[F.col(f"_old_{c}").alias(c) for c in cols],
-                                F.lit("DELETE").alias("action"), F.lit(True).alias("is_update"))
-    update_new = changed.select(*[F.col(f"_new_{c}").alias(c) for c in cols],
-                                F.lit("INSERT").alias("action"), F.lit(True).alias("is_update"))
-    return inserted.unionByName(deleted).unionByName(update_old).unionByName(update_new)
+
+    def change(side: str, action: str) -> Column:
+        return F.struct(*[F.col(f"_{side}_{c}").alias(c) for c in cols],
+                        F.lit(action).alias("action"), (in_old & in_new).alias("is_update"))
+
+    # The join runs once; a changed row gives both of its rows from there.
+    deleted, inserted = change("old", "DELETE"), change("new", "INSERT")
+    changes = (F.when(~in_old, F.array(inserted)).when(~in_new, F.array(deleted))
+               .when(~same, F.array(deleted, inserted)))
+    return pairs.select(F.explode(changes).alias("_change")).select("_change.*")
+
+
+def snapshot_at(log: DataFrame, moment: str, key: str) -> DataFrame:
+    """The keyed table that a change log describes, as it stood at ``moment``.
+
+    ``log`` has ``change_id``, ``committed_at``, ``operation``, the key and the row
+    after the change.  Each key has the values of its last change, unless that is a
+    ``DELETE``.
+    """
+    values = [c for c in log.columns if c not in ("change_id", "committed_at", "operation", key)]
+    last = (log.where(F.col("committed_at") <= F.lit(moment).cast("timestamp_ntz")).groupBy(key)
+            .agg(F.max_by(F.struct("operation", *values), "change_id").alias("_last")))
+    return (last.where(~F.col("_last.operation").eqNullSafe("DELETE"))
+            .select(key, *[F.col(f"_last.{c}").alias(c) for c in values]))
