@@ -8,7 +8,7 @@ per task rather than its rows; exact distinct counts shuffle on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,3 +92,29 @@ def monthly_unique_riders_approx(df: DataFrame, time_col: str = "starttime",
     return (df.groupBy(month_start(time_col).alias("ride_month"), *by)
               .agg(F.count(F.lit(1)).alias("number_of_trips"),
                    F.hll_sketch_estimate(sketch).cast("double").alias("approx_unique_users")))
+
+
+def duration_stats(df: DataFrame, by: tuple[str, ...], duration_col: str = "duration") -> DataFrame:
+    """Per group: trips, and the least, median, 90 % point, greatest and mean duration.
+
+    The median and the 90 % point are durations of the group: the least that at
+    least that share of its non-NULL durations do not exceed.  Equal durations are
+    counted before they are put in order, so a busy group is as long as its distinct
+    durations, not as its trips.
+    """
+    counted = df.groupBy(*by, F.col(duration_col).alias("_duration")).agg(F.count(F.lit(1)).alias("_n"))
+    known = F.when(F.col("_duration").isNotNull(), F.col("_n"))
+    group = Window.partitionBy(*by)
+    placed = counted.select(
+        *by, "_duration", "_n", F.sum(known).over(group).alias("_known"),
+        F.sum(known).over(group.orderBy(F.col("_duration").asc_nulls_last())).alias("_upto"))
+
+    def point(percent: int) -> Column:
+        return F.min(F.when(F.col("_upto") * 100 >= F.col("_known") * percent, F.col("_duration")))
+
+    return (placed.groupBy(*by)
+            .agg(F.sum("_n").alias("trips"), F.min("_duration").alias("min_duration"),
+                 point(50).alias("median_duration"), point(90).alias("p90_duration"),
+                 F.max("_duration").alias("max_duration"),
+                 F.sum(F.col("_duration") * F.col("_n")).alias("_total"), F.max("_known").alias("_known"))
+            .withColumn("avg_duration", rounded_mean("_total", "_known")).drop("_total", "_known"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.functions.numbers import text_as_decimal
-from dockyard.functions.timeops import month_start
+from dockyard.functions.timeops import day_start, month_start
+from dockyard.operators.summaries import duration_stats
 from dockyard.sources.tables import read_table
 
 # Rides shorter than this many seconds are counted as short; rides of a day or
@@ -70,3 +71,29 @@ def station_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sum("_trips").alias("trips"),
                           F.sort_array(F.collect_list("start_station_id")).alias("spelled_as"))
                      .where(F.col("spellings") > 1))
+
+
+STATION_DAY_DURATION_STATS_SQL = """
+WITH placed AS (
+  SELECT start_station_id, CAST(date_trunc('day', starttime) AS TIMESTAMP) AS day, duration,
+         row_number() OVER (PARTITION BY start_station_id, date_trunc('day', starttime)
+                            ORDER BY duration NULLS LAST) AS nth,
+         count(duration) OVER (PARTITION BY start_station_id, date_trunc('day', starttime)) AS known
+  FROM trips)
+SELECT start_station_id, day, count(*) AS trips, min(duration) AS min_duration,
+       min(duration) FILTER (nth * 100 >= known * 50) AS median_duration,
+       min(duration) FILTER (nth * 100 >= known * 90) AS p90_duration,
+       max(duration) AS max_duration,
+       CASE WHEN count(duration) > 0 THEN CAST(
+         sign(sum(duration)) * ((abs(CAST(sum(duration) AS HUGEINT)) * 200 + count(duration))
+                                // (2 * count(duration))) AS DECIMAL(38,0)) * 0.01 END
+         ::DECIMAL(38,2) AS avg_duration
+FROM placed GROUP BY 1, 2
+"""
+
+
+def station_day_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long rides took, per start station and day, to spot unusual days."""
+    trips = read_table(spark, data_dir, "trips").select(
+        "start_station_id", day_start("starttime").alias("day"), "duration")
+    return duration_stats(trips, by=("start_station_id", "day"))
