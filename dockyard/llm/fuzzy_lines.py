@@ -125,19 +125,23 @@ def within_distance(one: np.ndarray, two: np.ndarray, most: int) -> bool:
         one, two = one[:len(one) - tail], two[:len(two) - tail]
     if min(len(one), len(two)) == 0 or max(len(one), len(two)) <= most:
         return max(len(one), len(two)) <= most
-    # Distances of a beginning of one to those beginnings of two that are near in length.
-    places = np.arange(-most, most + 1)
-    row = np.where(places >= 0, places, most + 1)
-    for i in range(1, len(one) + 1):
-        at = i + places
-        word = two[np.clip(at - 1, 0, len(two) - 1)]
-        above = np.append(row[1:], most + 1) + 1
-        row = np.minimum(row + (word != one[i - 1]), above)
-        row = np.where((at < 0) | (at > len(two)), most + 1, np.where(at == 0, i, row))
-        row = np.minimum(np.minimum.accumulate(row - places) + places, most + 1)
-        if row.min() > most:
+    # Along a column of the distance table neighbours differ by one at most, so two
+    # integers hold it: the places where it rises and those where it falls.
+    places: dict[int, int] = {}
+    for i, word in enumerate(one.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    whole, last = (1 << len(one)) - 1, 1 << len(one) - 1
+    rises, falls, distance = whole, 0, len(one)
+    for left, word in zip(range(len(two) - 1, -1, -1), two.tolist()):
+        same = places.get(word, 0)
+        across = ((same & rises) + rises ^ rises) | same
+        up, down = falls | whole & ~(across | rises), rises & across
+        distance += bool(up & last) - bool(down & last)
+        if distance - left > most:
             return False
-    return bool(row[len(two) - len(one) + most] <= most)
+        up, down, same = up << 1 | 1, down << 1, same | falls
+        rises, falls = (down | ~(same | up)) & whole, up & same & whole
+    return distance <= most
 
 
 def _near(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
