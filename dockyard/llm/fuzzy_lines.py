@@ -1,9 +1,10 @@
 """Lines that repeat across documents, exactly or with small differences.
 
 Lines are compared by their words in lower case.  Each line gets a SimHash over
-its distinct words: similar lines differ in few of its 64 bits.  The bits are cut
-into five blocks; lines that differ in at most three bits agree in at least two
-whole blocks, so every pair of blocks is a bucket to look in.  Candidates are
+its distinct words: similar lines differ in few of its 64 bits.  The bits are dealt
+to fifteen blocks, and eight blocks at a time make a bucket to look in.  There are
+fifteen such choices, made so that for any three blocks one choice does without
+them: lines that differ in at most three bits share that bucket.  Candidates are
 confirmed by the edit distance of their word sequences.  Of each connected group of lines
 the first occurrence stays, by ``doc_id`` and place.
 """
@@ -12,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,21 @@ from dockyard.llm.textblocks import (
 )
 
 MOST_BITS = 3
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+BLOCKS = 15
+
+
+def _bucket_masks() -> list[int]:
+    """The SimHash bits of each choice of blocks, as signed 64-bit integers.
+
+    Choice c has the blocks b for which ``b & c`` has an odd number of bits.  For three
+    blocks that number is even for some c from 1 to 15: three equations leave one of its
+    four bits free.
+    """
+    masks = []
+    for choice in range(1, BLOCKS + 1):
+        mask = sum(1 << i for i in range(64) if (i % BLOCKS + 1 & choice).bit_count() % 2)
+        masks.append(mask - (mask >> 63 << 64))
+    return masks
 
 
 def _line_words(texts: pa.ChunkedArray):
@@ -174,11 +188,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
                                       F.min("row_hash").alias("row_hash"))
     nodes = stored(nodes, "distinct-lines")
 
-    keys = []
-    for (i, (a, n)), (j, (b, m)) in combinations(enumerate(BLOCKS), 2):
-        one = F.shiftrightunsigned("sketch", a).bitwiseAND((1 << n) - 1)
-        two = F.shiftrightunsigned("sketch", b).bitwiseAND((1 << m) - 1)
-        keys.append(F.xxhash64(F.lit(5 * i + j), one, two))
+    keys = [F.xxhash64(F.lit(choice), F.col("sketch").bitwiseAND(F.lit(mask)))
+            for choice, mask in enumerate(_bucket_masks())]
     # In a shorter line one other word already is too much: it repeats exactly or not.
     buckets = (nodes.where(F.col("words") * (1 - similarity) + 1e-9 >= 1)
                .select("node", F.explode(F.array(*keys)).alias("bucket")))
