@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockyard.operators.masking import attach_tags, mask_by_tag, mask_columns
 from dockyard.schemas import TRIP_NAMES
-from dockyard.session import Workspace
-from dockyard.sources.tables import read_table
+from dockyard.session import shared_dir
+from dockyard.sources.tables import publish_table, read_table
 
 # The role reading the masked data, and the columns masked by the direct policy.
 READER_ROLE = "DEVELOPER"
@@ -65,10 +65,10 @@ PUBLISH_MASKED_TRIPS_SQL = MASK_TRIP_PII_BY_ROLE_SQL
 
 
 def publish_masked_trips(spark: SparkSession, data_dir: str, role: str = READER_ROLE,
-                         target: str | None = None) -> DataFrame:
-    """Write trips masked for ``role`` as their own table, replacing an earlier copy."""
-    ws = Workspace(spark, "masked_trips")
-    location = target or ws.path("trips_masked")
-    masked = mask_trip_pii_by_role(spark, data_dir, role)
-    masked.write.mode("overwrite").option("path", location).saveAsTable(ws.table("trips_masked"))
-    return spark.table(ws.table("trips_masked"))
+                         target: str | None = None, table: str = "published_masked_trips") -> DataFrame:
+    """Publish trips masked for ``role`` as the named table; a rerun replaces its rows.
+
+    The files go below ``target``, by default a folder within the shared one.
+    """
+    return publish_table(mask_trip_pii_by_role(spark, data_dir, role), table,
+                         target or f"{shared_dir(spark)}/published/masked_trips")

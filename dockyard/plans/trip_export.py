@@ -7,6 +7,8 @@ those files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from dockyard.session import Workspace
 from dockyard.sources.parquet_io import export_parquet, infer_parquet_schema, load_parquet
 from dockyard.sources.tables import create_table_like, insert_into, read_table
 
+log = logging.getLogger(__name__)
+
 # The days the export covers, both included.
 EXPORT_FIRST_DAY = "2024-02-01"
 EXPORT_LAST_DAY = "2024-02-03"
@@ -47,11 +51,10 @@ EXPORT_TRIP_SLICE_PARQUET_SQL = "SELECT " + ", ".join(
 def export_trip_slice_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the slice and return the exported files' rows (upper-case columns).
 
-    The export itself reports the rows it wrote (``export_parquet`` returns the
-    count observed during the write), which equals the rows returned here.
+    The number of rows written, counted during the write, goes to the log.
     """
-    ws = Workspace(spark, "trip_export")
-    location, _ = run_export(spark, data_dir, ws)
+    location, rows = run_export(spark, data_dir, Workspace(spark, "trip_export"))
+    log.info("exported %d trips to %s", rows, location)
     return spark.read.parquet(location)
 
 

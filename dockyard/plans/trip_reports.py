@@ -15,8 +15,8 @@ from dockyard.functions.timeops import in_month
 from dockyard.operators import summaries
 from dockyard.operators.duplicates import repeated_keys
 from dockyard.schemas import NUMBER
-from dockyard.session import Workspace
-from dockyard.sources.tables import create_table_like, read_table, register_table
+from dockyard.session import Workspace, shared_dir
+from dockyard.sources.tables import create_table_like, publish_table, read_table, register_table
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,23 +45,17 @@ def monthly_trip_summary(spark: SparkSession, data_dir: str,
 
 
 def publish_monthly_summary(spark: SparkSession, data_dir: str,
-                            target: str | None = None) -> DataFrame:
-    """Store the monthly summary apart from trips, replacing an earlier snapshot.
-
-    Readers get the published files only: neither the query nor the trip rows.
-    """
-    location = target or Workspace(spark, "published_summary").path("monthly_trip_summary")
-    publish_summary(summaries.monthly_summary(_trips(spark, data_dir)), location)
-    return spark.read.parquet(location)
-
-
-def publish_summary(summary: DataFrame, location: str) -> None:
-    """Write a summary snapshot to its own location; a rerun replaces it.
-
-    A summary has one row per month, so it is gathered into one file; the
-    repartition keeps the aggregation before it parallel.
+                            target: str | None = None,
+                            table: str = "published_monthly_summary") -> DataFrame:
+    """Publish the monthly summary as the named table; a rerun replaces its rows.
+
+    Readers get the published files only: neither the query nor the trip rows.  They go
+    below ``target``, by default a folder within the shared one.  A summary has one row
+    per month, so it is gathered into one file; the repartition keeps the aggregation
+    before it parallel.
     """
-    summary.repartition(1).write.mode("overwrite").parquet(location)
+    summary = summaries.monthly_summary(_trips(spark, data_dir)).repartition(1)
+    return publish_table(summary, table, target or f"{shared_dir(spark)}/published/monthly_summary")
 
 
 MONTHLY_TRIP_COUNTS_SQL = """

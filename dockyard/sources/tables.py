@@ -9,6 +9,7 @@ does.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -49,6 +50,23 @@ def create_table_like(spark: SparkSession, qualified_name: str, source: DataFram
     return create_table(spark, qualified_name, source.schema, location)
 
 
+def publish_table(df: DataFrame, qualified_name: str, folder: str) -> DataFrame:
+    """Store ``df`` as a new copy below ``folder`` and point the named table at it.
+
+    Readers of the name get the earlier rows until the copy is complete, then the new
+    ones; a query that is running finishes on the copy it began with.  Earlier copies
+    stay until their owner removes them.  A table of that name must have the same columns.
+    """
+    spark = df.sparkSession
+    location = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    columns = [(f.name, f.dataType) for f in register_table(spark, qualified_name, location).schema]
+    if columns != [(f.name, f.dataType) for f in df.schema]:
+        raise ValueError(f"{qualified_name} exists with other columns than the rows to publish")
+    spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{location}'")
+    return spark.table(qualified_name)
+
+
 def insert_into(df: DataFrame, qualified_name: str, overwrite: bool = False) -> None:
     """Append (or overwrite) rows by column position, casting to the table's types."""
     spark = df.sparkSession

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +15,7 @@ from dockyard.operators.masking import attach_tags, mask_by_tag, mask_columns
 from dockyard.schemas import TRIPS
 from dockyard.session import Workspace
 from dockyard.sources.parquet_io import export_parquet, infer_parquet_schema, load_parquet
-from dockyard.sources.tables import create_table_like, insert_into, register_table, truncate_table
+from dockyard.sources.tables import create_table_like, insert_into, publish_table, register_table, truncate_table
 
 
 def _trips(spark):
@@ -101,8 +102,22 @@ def test_publishing_again_replaces_the_snapshot(spark, data_root, scratch):
     from dockyard.plans.trip_reports import publish_monthly_summary
     data_dir = os.path.join(data_root, "sf0.001")
     target = os.path.join(scratch, "published")
-    first = publish_monthly_summary(spark, data_dir, target=target).count()
-    assert publish_monthly_summary(spark, data_dir, target=target).count() == first
+    first = publish_monthly_summary(spark, data_dir, target=target)
+    rows = first.collect()
+    again = publish_monthly_summary(spark, os.path.join(data_root, "sf0.01"), target=target)
+    assert spark.table("published_monthly_summary").collect() == again.collect() != rows
+    assert first.collect() == rows                                # a reader that began earlier
+    publish_monthly_summary(spark, data_dir, target=target)
+    assert spark.table("published_monthly_summary").collect() == rows
+    with pytest.raises(ValueError, match="other columns"):
+        publish_table(spark.range(1), "published_monthly_summary", target)
+
+
+def test_the_export_logs_the_rows_it_wrote(spark, data_root, caplog):
+    from dockyard.plans.trip_export import export_trip_slice_parquet
+    with caplog.at_level("INFO"):
+        rows = export_trip_slice_parquet(spark, os.path.join(data_root, "sf0.01")).count()
+    assert f"exported {rows} trips" in caplog.text
 
 
 def test_repeat_rows_in_chunks(spark):
@@ -134,7 +149,7 @@ def test_publishing_the_masked_copy_again_replaces_it(spark, data_root, scratch)
     first = publish_masked_trips(spark, data_dir, target=target)
     n = first.count()
     again = publish_masked_trips(spark, data_dir, target=target)
-    assert again.count() == n == spark.read.parquet(target).count()
+    assert again.count() == n == spark.table("published_masked_trips").count()
     assert again.where("gender <> '****' OR user_birth_date <> '****'").count() == 0
 
 
