@@ -5,13 +5,19 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from dockyard.llm import merge_replay, token_store
 from dockyard.llm.components import component_ids
-from dockyard.llm.fuzzy_lines import with_repeated_lines, within_distance, without_repeated_lines
+from dockyard.llm.fuzzy_lines import (
+    _bucket_masks,
+    with_repeated_lines,
+    within_distance,
+    without_repeated_lines,
+)
 from dockyard.llm.language_id import label_languages, learn_languages
 from dockyard.llm.near_copies import near_copies, without_near_copies
 from dockyard.llm.quality import Importance, fit_importance, good_documents, resampled
@@ -118,6 +124,13 @@ def test_edit_distance_matches_the_full_table():
         assert within_distance(np.array(one, "u8"), np.array(two, "u8"), most) == (distance(one, two) <= most)
 
 
+def test_lines_that_differ_in_three_bits_share_a_bucket():
+    masks = [mask % 2**64 for mask in _bucket_masks()]
+    for bits in combinations(range(64), 3):
+        differing = sum(1 << bit for bit in bits)
+        assert any(not mask & differing for mask in masks)
+
+
 def test_lines_repeat_exactly_or_nearly(spark, odd, none):
     line = " ".join(words(6, 400))
     near = line.rsplit(" ", 1)[0] + " else"
