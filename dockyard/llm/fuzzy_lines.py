@@ -1,12 +1,11 @@
 """Lines that repeat across documents, exactly or with small differences.
 
-Lines are compared by their words in lower case.  Each line gets a SimHash over
-its distinct words: similar lines differ in few of its 64 bits.  The bits are dealt
-to fifteen blocks, and eight blocks at a time make a bucket to look in.  There are
-fifteen such choices, made so that for any three blocks one choice does without
-them: lines that differ in at most three bits share that bucket.  Candidates are
-confirmed by the edit distance of their word sequences.  Of each connected group of lines
-the first occurrence stays, by ``doc_id`` and place.
+Lines are compared by their words in lower case.  An edit of one word touches only the
+few sequences of neighbouring words that it stands in.  So each line names some of its
+sequences, the first ones in an order that is the same for all lines, and as many as the
+allowed edits can't all touch: two similar lines then have a named sequence in common.
+Such candidates are confirmed by the edit distance of their word sequences.  Of each
+connected group of lines the first occurrence stays, by ``doc_id`` and place.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from dockyard.llm.near_copies import WHITE_SPACE
 from dockyard.llm.storage import stored
 from dockyard.llm.textblocks import (
     LOWER,
+    in_sequence,
     mixed,
     ragged_binary,
     text_blocks,
@@ -31,22 +31,10 @@ from dockyard.llm.textblocks import (
     word_hashes,
 )
 
-MOST_BITS = 3
-BLOCKS = 15
-
-
-def _bucket_masks() -> list[int]:
-    """The SimHash bits of each choice of blocks, as signed 64-bit integers.
-
-    Choice c has the blocks b for which ``b & c`` has an odd number of bits.  For three
-    blocks that number is even for some c from 1 to 15: three equations leave one of its
-    four bits free.
-    """
-    masks = []
-    for choice in range(1, BLOCKS + 1):
-        mask = sum(1 << i for i in range(64) if (i % BLOCKS + 1 & choice).bit_count() % 2)
-        masks.append(mask - (mask >> 63 << 64))
-    return masks
+# Longs of the bitmap that holds, for each bit, whether an odd number of a line's words falls on it.
+PARITY_LONGS = 4
+# The named sequences of longer lines are looked for in pieces of some such number of words.
+PIECE_WORDS = 360
 
 
 def _line_words(texts: pa.ChunkedArray):
@@ -71,48 +59,85 @@ def _line_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(mixed(words + mixed(place.astype("u8"))), starts)).view("i8")
 
 
-def _bit_counts(features: np.ndarray, first: np.ndarray, most: int) -> np.ndarray:
-    """For each run of ``features``, how many have each of the 64 bits set.
+def _parities(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A row of longs for each line: the parity bitmap of its words."""
+    if not len(starts):
+        return np.zeros((0, PARITY_LONGS), "i8")
+    places = mixed(words)
+    bits, longs = np.uint64(1) << (places & np.uint64(63)), (places >> np.uint64(6)) % np.uint64(PARITY_LONGS)
+    return np.stack([np.bitwise_xor.reduceat(np.where(longs == k, bits, np.uint64(0)), starts)
+                     for k in range(PARITY_LONGS)], axis=1).view("i8")
+
+
+def most_edits(lengths: np.ndarray, similarity: float) -> np.ndarray:
+    """Edits that may part lines of these lengths from a similar one, which may be longer."""
+    return (((1 - similarity) * lengths + 1e-9) / similarity).astype("i8")
+
+
+def _in_order(words: np.ndarray, width: int) -> np.ndarray:
+    """Values of all sequences of ``width`` words, by which every line orders them.
 
-    Bits far enough apart are summed within one integer; no run may be longer than ``most``.
+    Those that repeat a word come last: "the the the the" stands in many unlike lines.
     """
-    lane = 8 if most < 2**8 else 32
-    lowest = np.uint64(sum(1 << k for k in range(0, 64, lane)))
-    sums = np.stack([np.add.reduceat((features >> np.uint64(k)) & lowest, first) for k in range(lane)], axis=1)
-    return sums.view(f"u{lane // 8}").reshape(len(first), lane, 64 // lane).transpose(0, 2, 1).reshape(-1, 64)
+    values = in_sequence(words, width) >> np.uint64(1)
+    repeats = np.zeros(len(values), bool)
+    for apart in range(1, width):
+        same = words[apart:] == words[:-apart]
+        for k in range(width - apart):
+            repeats |= same[k:k + len(values)]
+    return values | repeats.astype("u8") << np.uint64(63)
 
 
-def _simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each bit, whether most of a line's distinct words have it set."""
+def named_sequences(words: np.ndarray, starts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Lines, in order, and the values of the word sequences that they name.
+
+    A line names all its sequences up to the least value at which ``most_edits`` and one more
+    of them don't overlap, so that no allowed edits touch them all.  Of two similar lines,
+    the one with the lower limit thus names a sequence that the other one has and names too.
+    """
     lengths = np.diff(starts, append=len(words))
-    out, step = np.zeros(len(starts), "i8"), 200_000
-    at = 0
-    while at < len(starts):
-        # As many lines as hold some 200,000 words; a longer line by itself.
-        upto = max(at + 1, int(np.searchsorted(starts, starts[at] + step)))
-        end = starts[upto] if upto < len(starts) else len(words)
-        line = np.repeat(np.arange(upto - at, dtype="u8"), lengths[at:upto])
-        distinct = np.sort((line << np.uint64(40)) | (words[starts[at]:end] >> np.uint64(24)))
-        distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])]
-        first = np.searchsorted(distinct >> np.uint64(40), np.arange(upto - at, dtype="u8"))
-        features = mixed(distinct & np.uint64(2**40 - 1))
-        held = np.diff(first, append=len(distinct))
-        most = 2 * _bit_counts(features, first, int(held.max())).astype("i8") > held[:, None]
-        out[at:upto] = np.packbits(most, axis=1).view("i8")[:, 0]
-        at = upto
-    return out
-
-
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edits = most_edits(lengths, similarity)
+    if not edits.any():
+        return np.zeros(0, "i8"), np.zeros(0, "i8")
+    width = max(1, int(similarity / (1 - similarity) + 1e-9) // 2)
+    values = _in_order(words, width)
+    lines, named = [], []
+    for length in np.unique(lengths[edits > 0]).tolist():
+        own = np.flatnonzero(lengths == length)
+        held = values[starts[own][:, None] + np.arange(length - width + 1)]
+        # Each piece of a long line gives its share of sequences that don't overlap.
+        pieces = -(-length // PIECE_WORDS)
+        size, share = length // pieces, int(edits[own[0]]) // pieces + 1
+        if size >= width * share:
+            part = held[:, np.arange(pieces)[:, None] * size + np.arange(size - width + 1)]
+            # The least limit for one sequence up to each place, then for two, and so on.
+            limit = np.minimum.accumulate(part, axis=2)
+            for k in range(1, share):
+                limit = np.minimum.accumulate(np.maximum(limit[:, :, :-width], part[:, :, k * width:]), axis=2)
+            chosen = held <= limit[:, :, -1].max(axis=1)[:, None]
+        else:
+            chosen = np.ones(held.shape, bool)
+        lines.append(own[np.nonzero(chosen)[0]])
+        named.append(held[chosen])
+    lines, named = np.concatenate(lines), np.concatenate(named)
+    order = np.argsort(lines, kind="stable")
+    return lines[order], named[order].view("i8")
+
+
+def _lines(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         words, starts, text_of, numbers = _line_words(block["text"])
-        rows = pa.array(text_of)
+        rows, n = pa.array(text_of), len(starts)
+        lines, named = named_sequences(words, starts, similarity)
+        sketches = np.column_stack([_parities(words, starts), np.diff(starts, append=len(words))])
         yield pa.RecordBatch.from_arrays(
             [block["doc_id"].combine_chunks().take(rows), block["row_hash"].combine_chunks().take(rows),
              pa.array(numbers.astype("i4")), pa.array(_line_hashes(words, starts)),
-             pa.array(_simhashes(words, starts)),
-             pa.array(np.diff(starts, append=len(words)).astype("i4"))],
-            ["doc_id", "row_hash", "line", "node", "sketch", "words"])
+             pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype="i4") * (PARITY_LONGS + 1)),
+                                      pa.array(sketches.astype("i8").ravel())),
+             pa.ListArray.from_arrays(pa.array(np.searchsorted(lines, np.arange(n + 1)).astype("i4")),
+                                      pa.array(named))],
+            ["doc_id", "row_hash", "line", "node", "sketch", "named"])
 
 
 def _line_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +196,8 @@ def _near(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.R
 def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     """The lines of each document that repeat an earlier line of any document.
 
-    Lines repeat if they have the same words, or if their SimHashes differ in at
-    most three bits and their edit distance in words is at most ``1 - similarity`` of
-    the longer one, or if a chain of such lines connects them.  Lines without words
+    Lines repeat if their edit distance in words is at most ``1 - similarity`` of the
+    longer one, or if a chain of such lines connects them.  Lines without words
     never repeat.  The first occurrence by ``doc_id`` (NULL last) and line stays.
 
     Returns ``row_hash`` (``xxhash64`` of ``doc_id`` and ``text``) and ``repeated``,
@@ -183,19 +207,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                         F.xxhash64("doc_id", "text").alias("row_hash"))
     lines = stored(texts.mapInArrow(
-        _lines, "doc_id bigint, row_hash bigint, line int, node bigint, sketch bigint, words int"), "lines")
-    nodes = lines.groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("words").alias("words"),
+        partial(_lines, similarity=similarity), "doc_id bigint, row_hash bigint, line int, node bigint, "
+        "sketch array<bigint>, named array<bigint>"), "lines")
+    nodes = lines.groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("named").alias("named"),
                                       F.min("row_hash").alias("row_hash"))
     nodes = stored(nodes, "distinct-lines")
-
-    keys = [F.xxhash64(F.lit(choice), F.col("sketch").bitwiseAND(F.lit(mask)))
-            for choice, mask in enumerate(_bucket_masks())]
-    # In a shorter line one other word already is too much: it repeats exactly or not.
-    buckets = (nodes.where(F.col("words") * (1 - similarity) + 1e-9 >= 1)
-               .select("node", F.explode(F.array(*keys)).alias("bucket")))
+    buckets = nodes.select("node", F.explode(F.array_distinct("named")).alias("bucket"))
 
     def plausible(one: Column, two: Column) -> Column:
-        return F.bit_count(one.bitwiseXOR(two)) <= MOST_BITS
+        size_one, size_two = one[PARITY_LONGS], two[PARITY_LONGS]
+        most = F.floor(F.greatest(size_one, size_two) * (1 - similarity) + 1e-9)
+        differing = [F.bit_count(one[k].bitwiseXOR(two[k])) for k in range(PARITY_LONGS)]
+        # An edit takes one word away, or adds one, or both: it changes two bits at most.
+        return (F.abs(size_one - size_two) <= most) & (sum(differing[1:], differing[0]) <= 2 * most)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()

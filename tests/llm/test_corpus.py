@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import random
 import re
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,7 +12,7 @@ import pytest
 from dockyard.llm import merge_replay, token_store
 from dockyard.llm.components import component_ids
 from dockyard.llm.fuzzy_lines import (
-    _bucket_masks,
+    named_sequences,
     with_repeated_lines,
     within_distance,
     without_repeated_lines,
@@ -124,11 +123,36 @@ def test_edit_distance_matches_the_full_table():
         assert within_distance(np.array(one, "u8"), np.array(two, "u8"), most) == (distance(one, two) <= most)
 
 
-def test_lines_that_differ_in_three_bits_share_a_bucket():
-    masks = [mask % 2**64 for mask in _bucket_masks()]
-    for bits in combinations(range(64), 3):
-        differing = sum(1 << bit for bit in bits)
-        assert any(not mask & differing for mask in masks)
+def edited(line: list, new: list, pick: random.Random) -> list:
+    """``line`` after one edit for each of the ``new`` words: it replaces a word, is added, or one goes."""
+    line = list(line)
+    for word in new:
+        at = pick.randrange(len(line))
+        line[at:at + 1] = pick.choice([[word], [word, line[at]], [] if len(line) > 1 else [word]])
+    return line
+
+
+def test_similar_lines_name_a_common_sequence():
+    pick = random.Random(12)
+    for similarity in (0.5, 0.7, 0.8, 0.9, 0.95):
+        for _ in range(400):
+            length = pick.choice([pick.randint(2, 60), pick.randint(60, 1200)])
+            edits = int((1 - similarity) * length + 1e-9)
+            one = [pick.randrange(1, 500) for _ in range(length)]
+            two = edited(one, list(range(1000, 1000 + edits)), pick)
+            lines, named = named_sequences(np.array(one + two, "u8"), np.array([0, length]), similarity)
+            assert not edits or set(named[lines == 0]) & set(named[lines == 1]), (similarity, length)
+
+
+def test_lines_of_usual_length_repeat_with_as_many_edits_as_allowed(spark):
+    pick, rows = random.Random(13), []
+    for k in range(200):
+        line = words(100 + k, 10 + k % 41)
+        near = edited(line, [f"new{i}" for i in range(len(line) // 10)], pick)
+        unlike = [f"other{i}" if i % 4 == 0 else word for i, word in enumerate(line)]
+        rows += [(3 * k, " ".join(line)), (3 * k + 1, " ".join(near)), (3 * k + 2, " ".join(unlike))]
+    found = {r.doc.doc_id: r.repeated for r in with_repeated_lines(docs_of(spark, rows)).collect()}
+    assert [i for i in found if found[i] == [0]] == [i for i in found if i % 3 == 1]
 
 
 def test_lines_repeat_exactly_or_nearly(spark, odd, none):
