@@ -277,6 +277,19 @@ def test_vector_links_match_all_cosines(spark):
     assert vector_groups(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
 
 
+def test_vector_links_in_a_group_much_larger_than_a_leaf(spark):
+    noise = np.random.default_rng(3)
+    near = noise.standard_normal(32) + 0.22 * noise.standard_normal((3000, 32))
+    vectors = np.concatenate([near, noise.standard_normal((3000, 32))])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = vector_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"),
+                          leaf_rows=200, task_rows=1000).collect()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.93).sum(axis=1) - 1
+    links = np.array([r.n_links for r in sorted(found, key=lambda r: r.vec_id)])
+    assert (links <= expected).all() and links.sum() >= 0.999 * expected.sum() > 1_000_000
+
+
 def test_languages_of_mixed_text(spark, odd, none):
     english, greek = "the cat and the dog went to the house", "ο σκύλος και η γάτα πήγαν στο σπίτι"
     german = "der hund und die katze gingen nicht in das haus"
