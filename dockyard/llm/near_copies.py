@@ -129,18 +129,8 @@ def most_differing_bits(percent: int, deviations: float = 4) -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - thinned) + deviations * math.sqrt(by_samples + by_bits))
 
 
-def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose shingle sets share ``percent`` of their union or more.
-
-    ``docs`` has ``doc_id`` (an integer) and ``text``; other columns are not read.
-    Returns one row for each row of ``docs``: ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest ``doc_id`` that links lead to, the own one
-    included) and ``kept`` (whether that is the own one).
-
-    Rows without words, or with a NULL text, link with nothing.  Rows that repeat
-    a ``doc_id`` get a row each.  A NULL ``doc_id`` is never a group's smallest one
-    unless all are NULL; then ``component_id`` is NULL and ``kept`` is true.
-    """
+def _members(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Each row's ``doc_id``, ``row_hash``, ``n_shingles`` and group, NULL for those without words."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                         F.xxhash64("doc_id", "text").alias("row_hash"))
     signed = stored(texts.mapInArrow(
@@ -174,8 +164,23 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                 .mapInArrow(partial(_similar, percent=percent), "a bigint, b bigint"))
 
     groups = connected_in_buckets(buckets, nodes.select("node", "sketch"), plausible, confirmed)
-    member = (signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
+    return (signed.select("doc_id", "row_hash", "n_shingles", "node").join(groups, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+
+
+def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose shingle sets share ``percent`` of their union or more.
+
+    ``docs`` has ``doc_id`` (an integer) and ``text``; other columns are not read.
+    Returns one row for each row of ``docs``: ``doc_id``, ``n_shingles``,
+    ``component_id`` (the smallest ``doc_id`` that links lead to, the own one
+    included) and ``kept`` (whether that is the own one).
+
+    Rows without words, or with a NULL text, link with nothing.  Rows that repeat
+    a ``doc_id`` get a row each.  A NULL ``doc_id`` is never a group's smallest one
+    unless all are NULL; then ``component_id`` is NULL and ``kept`` is true.
+    """
+    member = _members(docs, shingle_words, percent)
     first = (member.where("component is not null").groupBy("component")
              .agg(F.min("doc_id").alias("first_id")))
     return (member.join(first, "component", "left")
@@ -186,10 +191,20 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the same columns and one document of each group of near copies.
+    """``docs`` with the same columns and one row of each group of near copies.
 
-    The one with the smallest ``doc_id`` stays; see :func:`near_copies`.
+    The one with the smallest ``doc_id`` stays (NULL last); rows that share it are told
+    apart by their texts, and of rows equal in both one stays.  Rows without words all stay.
     """
-    copies = (near_copies(docs, shingle_words, percent).where("not kept")
-              .select(F.col("doc_id").alias("_copy")).distinct())
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_copy"]), "left_anti")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")
+    rows = (_members(docs, shingle_words, percent).where("component is not null")
+            .groupBy("component", place.alias("place")).agg(F.count(F.lit(1)).alias("n")))
+    rows = stored(rows, "grouped-rows")
+    first = rows.groupBy("component").agg(F.min("place").alias("first"))
+    copies = stored(rows.join(first, "component").where("not (place <=> first) or n > 1")
+                    .select("place.row_hash", F.col("place").eqNullSafe(F.col("first")).alias("stays")), "copies")
+    hashed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+                         F.xxhash64(docs["doc_id"], docs["text"]).alias("row_hash"))
+    single = hashed.join(copies, "row_hash", "left_anti")
+    repeated = hashed.join(copies.where("stays"), "row_hash", "left_semi").dropDuplicates(["row_hash"])
+    return single.union(repeated).select("doc.*")

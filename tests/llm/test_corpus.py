@@ -101,10 +101,18 @@ def test_near_copies_match_all_pairs(spark, odd, none):
     assert sorted(((str(r.doc_id), r.n_shingles, r.component_id) for r in found), key=str) == sorted(expected, key=str)
     left = without_near_copies(odd)
     assert left.columns == odd.columns
-    assert {r.doc_id for r in left.collect()} == {1, 3, 4, 5, 6, 8, 10} | ({None} & {r.doc_id for r in left.collect()})
+    assert sorted(str(r.doc_id) for r in left.collect()) == ["1", "10", "3", "4", "5", "6", "8", "None"]
     assert near_copies(none).count() == 0
 
 
+def test_near_copies_go_by_row_not_by_id(spark):
+    copy, own, other, twice = (" ".join(words(seed, 30)) for seed in range(20, 24))
+    docs = docs_of(spark, [(1, copy), (None, copy), (None, own), (7, copy), (7, other), (8, twice), (8, twice),
+                           (None, None), (None, None)])
+    left = sorted(((r.doc_id, r.text) for r in without_near_copies(docs).collect()), key=str)
+    assert left == sorted([(1, copy), (None, own), (7, other), (8, twice), (None, None), (None, None)], key=str)
+
+
 def test_edit_distance_matches_the_full_table():
     pick = random.Random(5)
 
