@@ -15,13 +15,14 @@ from dockyard.llm.fuzzy_lines import with_repeated_lines, without_lines
 from dockyard.llm.language_id import label_languages, learn_languages
 from dockyard.llm.near_copies import near_copies
 from dockyard.llm.quality import fit_importance, resampled
+from dockyard.llm.periodic_runs import RUN, periodic_runs
 from dockyard.llm.storage import new_folder
+from dockyard.llm.token_alignment import WORD_PATTERN, align_tokenizers
 from dockyard.llm.token_counts import count_tokens
+from dockyard.llm.top_products import top_products
 from dockyard.llm.vector_groups import vector_groups
 from dockyard.llm.winnowing import shared_passages
 
-# How byte-level tokenizers split a text into words before they merge bytes.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTEXT_TOKENS = 1024
 
 
@@ -117,3 +118,32 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each hundredth embedding, the ten others with the greatest inner product."""
+    found = top_products(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10, steps=1024)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The runs of ``docs``: how many each text has, the one of most periods, and two digests."""
+    found = periodic_runs(docs, exponent=4, least_words=6)
+    # The runs come by start and period, so of equal ones the first stays.
+    best = F.aggregate("runs", F.lit(None).cast(RUN), lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", *[run[c].cast("string") for c in (
+        "start", "length", "period")]), F.lit("\n")))
+    return (found.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def document_token_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer go together in each document."""
+    found = align_tokenizers(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir),
+                             _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
