@@ -26,6 +26,7 @@ from dockyard.llm.textblocks import (
     in_sequence,
     mixed,
     ragged_binary,
+    releasing,
     text_blocks,
     text_bytes,
     word_hashes,
@@ -124,6 +125,7 @@ def named_sequences(words: np.ndarray, starts: np.ndarray, similarity: float) ->
     return lines[order], named[order].view("i8")
 
 
+@releasing
 def _lines(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         words, starts, text_of, numbers = _line_words(block["text"])
@@ -140,6 +142,7 @@ def _lines(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.
             ["doc_id", "row_hash", "line", "node", "sketch", "named"])
 
 
+@releasing
 def _line_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         words, starts, _, _ = _line_words(block["text"])
@@ -183,6 +186,7 @@ def within_distance(one: np.ndarray, two: np.ndarray, most: int) -> bool:
     return distance <= most
 
 
+@releasing
 def _near(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []

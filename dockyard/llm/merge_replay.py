@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dockyard.llm.textblocks import gather_ragged, ragged_binary, text_blocks, texts_in_pieces
+from dockyard.llm.textblocks import gather_ragged, ragged_binary, releasing, text_blocks, texts_in_pieces
 
 NEVER = 2**31 - 1
 
@@ -197,6 +197,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.mapInArrow(partial(_decode, path=ranks_path), schema)
 
 
+@releasing
 def _round_trip(batches: Iterator[pa.RecordBatch], path: str, pattern: str) -> Iterator[pa.RecordBatch]:
     return _decode(_encode(batches, path, pattern), path)
 

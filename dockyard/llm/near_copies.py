@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dockyard.llm.buckets import connected_in_buckets
 from dockyard.llm.storage import stored
-from dockyard.llm.textblocks import LOWER, in_sequence, mixed, text_blocks, text_bytes, word_hashes
+from dockyard.llm.textblocks import LOWER, in_sequence, mixed, releasing, text_blocks, text_bytes, word_hashes
 
 # A pair at similarity 0.8 shares none of 40 bands of 6 samples once in 190,000 times.
 BANDS, ROWS = 40, 6
@@ -71,6 +71,7 @@ def parity_bits(values: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(parity.astype("u1")).view("i8")
 
 
+@releasing
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         sizes, digests, bands, sketches = [], [], [], []
@@ -98,6 +99,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             ["doc_id", "row_hash", "n_shingles", "node", "bands", "sketch"])
 
 
+@releasing
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         sets = [s.tobytes() for s in shingle_sets(block["text"], width)]
@@ -105,6 +107,7 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             [block["node"].combine_chunks(), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
+@releasing
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs of which the sets share ``percent`` of their union or more."""
     for batch in batches:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dockyard.llm.near_copies import WHITE_SPACE
-from dockyard.llm.textblocks import gather_ragged, mixed, ragged_binary, text_blocks, text_bytes
+from dockyard.llm.textblocks import gather_ragged, mixed, ragged_binary, releasing, text_blocks, text_bytes
 
 BLOCK = 2 * 1024 * 1024
 
@@ -145,6 +145,7 @@ def _joined(data: np.ndarray, begin: np.ndarray, sizes: np.ndarray, kept: np.nda
     return ragged_binary(out, np.append(0, upto)[ends]).cast(pa.string())
 
 
+@releasing
 def _runs(batches: Iterator[pa.RecordBatch], exponent: int, least_words: int) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, block_bytes=BLOCK):
         data, offsets = text_bytes(block["text"])

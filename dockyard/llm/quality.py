@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dockyard.llm.near_copies import WHITE_SPACE
 from dockyard.llm.storage import stored
-from dockyard.llm.textblocks import LOWER, text_blocks, text_bytes, word_hashes
+from dockyard.llm.textblocks import LOWER, release_memory, releasing, text_blocks, text_bytes, word_hashes
 
 GRAM, BITS = 4, 17
 # Two more features: words that repeat the one before them, and words that don't.
@@ -60,6 +60,7 @@ def _ends(offsets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return begin, np.maximum(begin, np.minimum(offsets[1:] - GRAM + 1, count))
 
 
+@releasing
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often a partition's texts have each feature: all texts, and the good ones."""
     every, good = np.zeros(FEATURES, "i8"), np.zeros(FEATURES, "i8")
@@ -137,6 +138,7 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
             upto = max(at + 1, int(np.searchsorted(sizes, base + BLOCK)))
             out.append(log_weights(texts.slice(at, upto - at), ratios))
             at = upto
+        release_memory()
         return pa.array(np.concatenate(out))
 
     return weigh(text)

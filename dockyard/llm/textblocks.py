@@ -7,7 +7,10 @@ never cut, so a single very long text makes a block of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,28 @@ _PUNCTUATION = _GRAPH.copy()
 _PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 
 
+def release_memory() -> None:
+    """Give the memory that a worker no longer uses back to the system.
+
+    Workers wait for further tasks between the stages of a job and would keep it all the while.
+    """
+    for name in _powers:
+        _powers[name] = np.ones(1, "u8")
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def releasing(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Let a task that works on batches release its worker's memory when it ends."""
+    @wraps(task)
+    def run(*args, **options) -> Iterator:
+        yield from task(*args, **options)
+        release_memory()
+
+    return run
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
     """Regroup record batches into tables holding about ``block_bytes`` of text each.

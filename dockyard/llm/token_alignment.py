@@ -34,6 +34,7 @@ from dockyard.llm.textblocks import (
     independent_pieces,
     mixed,
     ragged_binary,
+    releasing,
     text_blocks,
     text_bytes,
 )
@@ -264,6 +265,7 @@ def _has_text(texts: pa.ChunkedArray) -> np.ndarray:
     return pc.fill_null(pc.greater(pc.binary_length(texts), 0), False).to_numpy().astype(bool)
 
 
+@releasing
 def _count(batches: Iterator[pa.RecordBatch], first: str, second: str, pairs: Pairs) -> Iterator[pa.RecordBatch]:
     """A task's vector of counts, in slices; those without any link are left out."""
     counts = np.zeros(-(-len(pairs.keys) // SLICE) * SLICE, "i8")
@@ -327,6 +329,7 @@ def _written(found: Pieces, table: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     return text, np.bincount(piece, lengths, len(found.sizes)).astype("i8")
 
 
+@releasing
 def _describe(batches: Iterator[pa.RecordBatch], first: str, second: str, pairs: Pairs, counts: np.ndarray,
               best: np.ndarray) -> Iterator[pa.RecordBatch]:
     one, two = byte_level(first)[0], piece_level(second)[0]

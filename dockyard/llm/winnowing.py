@@ -146,7 +146,12 @@ def covered(spans: str) -> Column:
                        lambda total: total["n"])
 
 
-def without_shared_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` with the same columns, less the documents that hold a benchmark passage."""
-    leaks = shared_passages(docs, items).where("n_hit > 0").select(F.col("row_hash").alias("_leak")).distinct()
+def without_shared_passages(docs: DataFrame, items: DataFrame, least_words: int = WINDOW) -> DataFrame:
+    """``docs`` with the same columns, less the documents that hold a benchmark passage.
+
+    Only passages of ``least_words`` words count, by default ten.  Items of fewer, such as "Yes.",
+    are phrases that any text may hold; a smaller ``least_words`` lets them remove documents too.
+    """
+    whole = F.exists("spans", lambda span: span["length"] >= least_words)
+    leaks = shared_passages(docs, items).where(whole).select(F.col("row_hash").alias("_leak")).distinct()
     return docs.join(leaks, F.xxhash64(docs["doc_id"], docs["text"]) == leaks["_leak"], "left_anti")

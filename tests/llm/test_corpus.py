@@ -206,9 +206,32 @@ def test_passages_match_a_search_of_all_windows(spark, odd, none):
     assert sorted(found) == sorted(expected)
     assert without_shared_passages(docs, items).columns == docs.columns
     assert shared_passages(none, items).count() == 0
+    # Items of fewer than ten words remove documents only if that is asked for.
+    for least, words_hit in ((10, 10), (1, 1)):
+        left = sorted(str(r.doc_id) for r in without_shared_passages(docs, items, least).collect())
+        assert left == sorted(i for i, _, n, _ in expected if n < words_hit)
     assert shared_passages(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_the_pipeline_keeps_good_documents_once(spark, tmp_path):
+    import corpus_pipeline
+
+    plain, item = words(30, 400), " ".join(words(31, 12))
+    pick = random.Random(32)
+    texts = {i: " ".join(pick.choice(plain) for _ in range(80)) for i in range(60)}
+    texts |= {60: texts[3] + " more", 61: f"{texts[4][:200]} {item} {texts[5][:200]}", 62: None, 63: "Yes."}
+    spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in texts.items()],
+                          "doc_id bigint, text string, lang string, source string, n_chars bigint"
+                          ).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id bigint, quality int, toxic int"
+                          ).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item), (2, "Yes.")], "item_id bigint, text string"
+                          ).write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert len(set(range(60)) & set(kept)) >= 58 and not {60, 61} & set(kept)
+    assert all(len(r.ids) == 4 * r.n_tokens for r in kept.values())
+
+
 def test_merge_replay_gives_the_librarys_ids_and_the_text_back(odd, none):
     import tiktoken
 
