@@ -98,3 +98,18 @@ def truncate_table(spark: SparkSession, qualified_name: str) -> None:
         spark.createDataFrame([], schema).write.insertInto(qualified_name, overwrite=True)
     finally:
         spark.conf.set(mode, before)
+
+
+def reset_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Empty each table and read it again.
+
+    ``tables`` maps the names to report to qualified table names.  Returns ``table_name``,
+    ``rows_before`` and ``rows_after``; the tables keep their columns and take new rows.
+    """
+    counts = []
+    for name, table in tables.items():
+        before = spark.table(table).count()
+        truncate_table(spark, table)
+        spark.catalog.refreshTable(table.replace("`", ""))
+        counts.append((name, before, spark.table(table).count()))
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")

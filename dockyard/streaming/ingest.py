@@ -69,7 +69,7 @@ class IngestTables:
 
 def _watched_lines(spark: SparkSession, stage: str, max_files: int) -> DataFrame:
     """The lines of landing files, with their file, split and order."""
-    return (spark.readStream.format("text").option("recursiveFileLookup", True)
+    return (spark.readStream.format("text").option("recursiveFileLookup", True).option("lineSep", "\n")
             .option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE).load(stage)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("_metadata.file_block_start").alias("_split"), F.col("value").alias("line")))
