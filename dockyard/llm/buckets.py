@@ -2,7 +2,8 @@
 
 A bucket may hold a large share of all items, for instance thousands of near
 copies of one text.  First each item is compared with one item of each of its
-buckets, by one of four orders; that already joins nearly all of a large group.
+buckets, by one of four orders; that already joins nearly all of a large group.  Where a
+bucket still holds several groups, this can be repeated with other items in the centre.
 Then only items of buckets that still hold several groups are compared, those
 outside the bucket's largest group with all that are in another group than they are.  Every pair that shares a bucket is thus either compared or already
 known to be connected.
@@ -21,13 +22,14 @@ from dockyard.llm.storage import stored
 
 def connected_in_buckets(buckets: DataFrame, sketches: DataFrame,
                          plausible: Callable[[Column, Column], Column],
-                         confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                         confirmed: Callable[[DataFrame], DataFrame], more_centres: int = 0) -> DataFrame:
     """Connect items that share a bucket and are confirmed to be similar.
 
     ``buckets`` has ``bucket`` and ``node`` (both long), ``sketches`` one row for
     each node with ``node`` and ``sketch``.  ``plausible`` compares two sketches
     and must not turn away similar items; ``confirmed`` takes pairs ``a``, ``b``
-    and returns those that are similar.  Returns ``node``, ``component``.
+    and returns those that are similar.  ``more_centres`` passes follow the first one.
+    Returns ``node``, ``component``.
     """
     # The centre is the bucket's least node after stirring.  Similar items share many
     # buckets, and with few ways to stir they mostly share the same few centres.
@@ -50,13 +52,26 @@ def connected_in_buckets(buckets: DataFrame, sketches: DataFrame,
     links = stored(confirmed(stored(with_sketches(pairs), "pairs")), "links")
     groups = component_ids(links)
 
-    grouped = (members.select("bucket", "node").join(groups, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-    mixed = (grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("bucket").agg(F.count(F.lit(1)).alias("groups"),
-                                    F.max_by("component", F.struct("n", "component")).alias("largest"))
-             .where("groups > 1").drop("groups"))
-    open_ = stored(grouped.join(mixed, "bucket").join(sketches, "node"), "open")
+    def still_open() -> DataFrame:
+        """Members of the buckets that hold several groups, with the largest of these."""
+        grouped = (members.select("bucket", "node").join(groups, "node", "left")
+                   .withColumn("component", F.coalesce("component", "node")))
+        mixed = (grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("bucket").agg(F.count(F.lit(1)).alias("groups"),
+                                        F.max_by("component", F.struct("n", "component")).alias("largest"))
+                 .where("groups > 1").drop("groups"))
+        return stored(grouped.join(mixed, "bucket").join(sketches, "node"), "open")
+
+    open_ = still_open()
+    for number in range(more_centres):
+        item = F.struct("node", "component", "sketch")
+        centres = open_.groupBy("bucket").agg(F.min_by(item, F.xxhash64("node", F.lit(number))).alias("centre"))
+        near = (open_.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
+                .where(plausible(F.col("sketch"), F.col("centre.sketch"))))
+        pairs = near.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
+        links = links.union(stored(confirmed(stored(pairs.distinct(), "pairs")), "links"))
+        groups = component_ids(links)
+        open_ = still_open()
     left = (open_.where("component != largest")
             .select("bucket", F.col("node").alias("x"), F.col("component").alias("of_x"),
                     F.col("sketch").alias("sketch_x")))

@@ -1,11 +1,13 @@
 """Lines that repeat across documents, exactly or with small differences.
 
-Lines are compared by their words in lower case.  An edit of one word touches only the
-few sequences of neighbouring words that it stands in.  So each line names some of its
-sequences, the first ones in an order that is the same for all lines, and as many as the
-allowed edits can't all touch: two similar lines then have a named sequence in common.
-Such candidates are confirmed by the edit distance of their word sequences.  Of each
-connected group of lines the first occurrence stays, by ``doc_id`` and place.
+Lines are compared by their words in lower case.  A SimHash adds up a random pattern of bits
+for each word and keeps the sign of every sum, so lines of mostly the same words have mostly
+the same signs.  Here it is made in blocks, each from its own random choice of a line's
+words.  An edit changes only the blocks that chose its word, and each block chooses so few
+that all allowed edits together seldom touch every one: two similar lines then have a whole
+block in common, and they meet there.  Such candidates are confirmed by the edit distance of
+their word sequences.  Of each connected group of lines the first occurrence stays, by
+``doc_id`` and place.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from dockyard.llm.near_copies import WHITE_SPACE
 from dockyard.llm.storage import stored
 from dockyard.llm.textblocks import (
     LOWER,
-    in_sequence,
     mixed,
     ragged_binary,
     releasing,
@@ -34,8 +35,19 @@ from dockyard.llm.textblocks import (
 
 # Longs of the bitmap that holds, for each bit, whether an odd number of a line's words falls on it.
 PARITY_LONGS = 4
-# The named sequences of longer lines are looked for in pieces of some such number of words.
-PIECE_WORDS = 360
+# A SimHash has this many blocks of 64 bits.  Of lines with as many changed words as allowed,
+# 97 in 100 have a block in common; with fewer changes nearly all do.
+BLOCKS = 8
+# Blocks of fewer words are left out: many unlike lines would have them in common.
+LEAST_WORDS = 4
+# How many changed words, of as many as may change, a block holds on average.
+CHANGED = 1.3
+# Lines whose lengths differ by less than this factor choose their words alike.
+CLASS = 1.4
+
+# Each bit of a byte as a byte of its own.
+_SPREAD = np.packbits(np.eye(8, dtype="u1")[:, ::-1], axis=1).ravel()  # single bits, least first
+_SPREAD = ((np.arange(256, dtype="u1")[:, None] & _SPREAD) > 0).astype("u1").view("u8").ravel()
 
 
 def _line_words(texts: pa.ChunkedArray):
@@ -75,54 +87,45 @@ def most_edits(lengths: np.ndarray, similarity: float) -> np.ndarray:
     return (((1 - similarity) * lengths + 1e-9) / similarity).astype("i8")
 
 
-def _in_order(words: np.ndarray, width: int) -> np.ndarray:
-    """Values of all sequences of ``width`` words, by which every line orders them.
-
-    Those that repeat a word come last: "the the the the" stands in many unlike lines.
-    """
-    values = in_sequence(words, width) >> np.uint64(1)
-    repeats = np.zeros(len(values), bool)
-    for apart in range(1, width):
-        same = words[apart:] == words[:-apart]
-        for k in range(width - apart):
-            repeats |= same[k:k + len(values)]
-    return values | repeats.astype("u8") << np.uint64(63)
+def _signs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """64 bits for each group of words: whether most of them have the bit in their pattern."""
+    sizes = np.diff(first, append=len(words))
+    # Eight counts are added at a time, as the bytes of one integer.
+    counts = np.add.reduceat(_SPREAD[mixed(words).view("u1").reshape(-1, 8)], first, axis=0)
+    return np.packbits(counts.view("u1").reshape(len(first), 64) * np.int64(2) > sizes[:, None], axis=1).view("u8").ravel()
 
 
-def named_sequences(words: np.ndarray, starts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Lines, in order, and the values of the word sequences that they name.
+def simhash_blocks(words: np.ndarray, starts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Lines, in order, and the values of their SimHash blocks.
 
-    A line names all its sequences up to the least value at which ``most_edits`` and one more
-    of them don't overlap, so that no allowed edits touch them all.  Of two similar lines,
-    the one with the lower limit thus names a sequence that the other one has and names too.
+    The share of words that a block chooses depends on how many may change, and so on the
+    line's class of length.  A line whose shortest similar line is in a lower class has blocks
+    for that one too.  Lines too short for any edit have none.
     """
     lengths = np.diff(starts, append=len(words))
-    edits = most_edits(lengths, similarity)
-    if not edits.any():
-        return np.zeros(0, "i8"), np.zeros(0, "i8")
-    width = max(1, int(similarity / (1 - similarity) + 1e-9) // 2)
-    values = _in_order(words, width)
-    lines, named = [], []
-    for length in np.unique(lengths[edits > 0]).tolist():
-        own = np.flatnonzero(lengths == length)
-        held = values[starts[own][:, None] + np.arange(length - width + 1)]
-        # Each piece of a long line gives its share of sequences that don't overlap.
-        pieces = -(-length // PIECE_WORDS)
-        size, share = length // pieces, int(edits[own[0]]) // pieces + 1
-        if size >= width * share:
-            part = held[:, np.arange(pieces)[:, None] * size + np.arange(size - width + 1)]
-            # The least limit for one sequence up to each place, then for two, and so on.
-            limit = np.minimum.accumulate(part, axis=2)
-            for k in range(1, share):
-                limit = np.minimum.accumulate(np.maximum(limit[:, :, :-width], part[:, :, k * width:]), axis=2)
-            chosen = held <= limit[:, :, -1].max(axis=1)[:, None]
-        else:
-            chosen = np.ones(held.shape, bool)
-        lines.append(own[np.nonzero(chosen)[0]])
-        named.append(held[chosen])
-    lines, named = np.concatenate(lines), np.concatenate(named)
+    shortest = np.ceil(lengths * similarity - 1e-9)
+    of_line, of_shortest = (np.floor(np.log(np.maximum(n, 1)) / np.log(CLASS)).astype("i8") for n in (lengths, shortest))
+    editable = most_edits(lengths, similarity) > 0
+    lines, values = [np.zeros(0, "i8")], [np.zeros(0, "u8")]
+    for classes, wanted in ((of_line, editable), (of_shortest, editable & (of_shortest < of_line))):
+        edits = np.maximum(most_edits(CLASS ** (classes + 1.0), similarity), 1)
+        share = (np.minimum(CHANGED / (2 * edits), 0.5) * 2**32).astype("u8")
+        own = np.flatnonzero(np.repeat(wanted, lengths))
+        line = np.repeat(np.arange(len(starts)), lengths)[own]
+        held, limit = mixed(words[own]), share[line]
+        for block in range(BLOCKS):
+            chosen = np.flatnonzero((mixed(held + np.uint64(block + 1)) >> np.uint64(32)) < limit)
+            if not len(chosen):
+                continue
+            of = line[chosen]
+            first = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+            enough = np.diff(first, append=len(of)) >= LEAST_WORDS
+            place = mixed((classes[of[first]] * BLOCKS + block).astype("u8"))
+            lines.append(of[first][enough])
+            values.append(mixed(_signs(held[chosen], first) + place)[enough])
+    lines, values = np.concatenate(lines), np.concatenate(values)
     order = np.argsort(lines, kind="stable")
-    return lines[order], named[order].view("i8")
+    return lines[order], values[order].view("i8")
 
 
 @releasing
@@ -130,7 +133,7 @@ def _lines(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.
     for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         words, starts, text_of, numbers = _line_words(block["text"])
         rows, n = pa.array(text_of), len(starts)
-        lines, named = named_sequences(words, starts, similarity)
+        lines, blocks = simhash_blocks(words, starts, similarity)
         sketches = np.column_stack([_parities(words, starts), np.diff(starts, append=len(words))])
         yield pa.RecordBatch.from_arrays(
             [block["doc_id"].combine_chunks().take(rows), block["row_hash"].combine_chunks().take(rows),
@@ -138,8 +141,8 @@ def _lines(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.
              pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype="i4") * (PARITY_LONGS + 1)),
                                       pa.array(sketches.astype("i8").ravel())),
              pa.ListArray.from_arrays(pa.array(np.searchsorted(lines, np.arange(n + 1)).astype("i4")),
-                                      pa.array(named))],
-            ["doc_id", "row_hash", "line", "node", "sketch", "named"])
+                                      pa.array(blocks))],
+            ["doc_id", "row_hash", "line", "node", "sketch", "blocks"])
 
 
 @releasing
@@ -201,7 +204,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     """The lines of each document that repeat an earlier line of any document.
 
     Lines repeat if their edit distance in words is at most ``1 - similarity`` of the
-    longer one, or if a chain of such lines connects them.  Lines without words
+    longer one, or if a chain of such lines connects them; about 3 in 100 pairs with as many
+    edits as that are missed unless other lines connect them.  Lines without words
     never repeat.  The first occurrence by ``doc_id`` (NULL last) and line stays.
 
     Returns ``row_hash`` (``xxhash64`` of ``doc_id`` and ``text``) and ``repeated``,
@@ -212,11 +216,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
                         F.xxhash64("doc_id", "text").alias("row_hash"))
     lines = stored(texts.mapInArrow(
         partial(_lines, similarity=similarity), "doc_id bigint, row_hash bigint, line int, node bigint, "
-        "sketch array<bigint>, named array<bigint>"), "lines")
-    nodes = lines.groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("named").alias("named"),
+        "sketch array<bigint>, blocks array<bigint>"), "lines")
+    nodes = lines.groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("blocks").alias("blocks"),
                                       F.min("row_hash").alias("row_hash"))
     nodes = stored(nodes, "distinct-lines")
-    buckets = nodes.select("node", F.explode(F.array_distinct("named")).alias("bucket"))
+    buckets = nodes.select("node", F.explode(F.array_distinct("blocks")).alias("bucket"))
 
     def plausible(one: Column, two: Column) -> Column:
         size_one, size_two = one[PARITY_LONGS], two[PARITY_LONGS]
@@ -236,7 +240,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
         return (pairs.join(one, "a").join(two, "b")
                 .mapInArrow(partial(_near, similarity=similarity), "a bigint, b bigint"))
 
-    groups = connected_in_buckets(buckets, nodes.select("node", "sketch"), plausible, confirmed)
+    groups = connected_in_buckets(buckets, nodes.select("node", "sketch"), plausible, confirmed, more_centres=2)
     grouped = (lines.join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node"))
                .withColumn("place", F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"),

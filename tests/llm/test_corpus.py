@@ -12,7 +12,7 @@ import pytest
 from dockyard.llm import merge_replay, token_store
 from dockyard.llm.components import component_ids
 from dockyard.llm.fuzzy_lines import (
-    named_sequences,
+    simhash_blocks,
     with_repeated_lines,
     within_distance,
     without_repeated_lines,
@@ -140,27 +140,38 @@ def edited(line: list, new: list, pick: random.Random) -> list:
     return line
 
 
-def test_similar_lines_name_a_common_sequence():
+def test_similar_lines_have_a_simhash_block_in_common():
     pick = random.Random(12)
-    for similarity in (0.5, 0.7, 0.8, 0.9, 0.95):
-        for _ in range(400):
-            length = pick.choice([pick.randint(2, 60), pick.randint(60, 1200)])
-            edits = int((1 - similarity) * length + 1e-9)
-            one = [pick.randrange(1, 500) for _ in range(length)]
-            two = edited(one, list(range(1000, 1000 + edits)), pick)
-            lines, named = named_sequences(np.array(one + two, "u8"), np.array([0, length]), similarity)
-            assert not edits or set(named[lines == 0]) & set(named[lines == 1]), (similarity, length)
+    for shortest, longest, similarity in ((10, 50, 0.9), (50, 1200, 0.9), (10, 50, 0.8)):
+        flat, starts, upto = [], [], 0
+        for _ in range(600):
+            one = [pick.randrange(1, 5000) for _ in range(pick.randint(shortest, longest))]
+            new = [pick.randrange(10**6, 10**9) for _ in range(int((1 - similarity) * len(one) + 1e-9))]
+            two = edited(one, new, pick)
+            for line in (one, two):
+                starts.append(upto)
+                flat += line
+                upto += len(line)
+        lines, blocks = simhash_blocks(np.array(flat, "u8"), np.array(starts), similarity)
+        held = {}
+        for line, block in zip(lines.tolist(), blocks.tolist()):
+            held.setdefault(line, set()).add(block)
+        met = sum(bool(held.get(2 * i, set()) & held.get(2 * i + 1, set())) for i in range(600))
+        assert met >= 0.93 * 600, (shortest, similarity, met)
+        assert not held.get(0, set()) & held.get(2, set())
 
 
 def test_lines_of_usual_length_repeat_with_as_many_edits_as_allowed(spark):
     pick, rows = random.Random(13), []
     for k in range(200):
         line = words(100 + k, 10 + k % 41)
-        near = edited(line, [f"new{i}" for i in range(len(line) // 10)], pick)
+        near = edited(line, [f"new{pick.random()}" for _ in range(len(line) // 10)], pick)
         unlike = [f"other{i}" if i % 4 == 0 else word for i, word in enumerate(line)]
         rows += [(3 * k, " ".join(line)), (3 * k + 1, " ".join(near)), (3 * k + 2, " ".join(unlike))]
     found = {r.doc.doc_id: r.repeated for r in with_repeated_lines(docs_of(spark, rows)).collect()}
-    assert [i for i in found if found[i] == [0]] == [i for i in found if i % 3 == 1]
+    repeated = {i for i in found if found[i] == [0]}
+    # As many edits as are allowed: few of these lines may be missed, and no unlike one taken.
+    assert repeated <= {i for i in found if i % 3 == 1} and len(repeated) >= 0.93 * 200
 
 
 def test_lines_repeat_exactly_or_nearly(spark, odd, none):
