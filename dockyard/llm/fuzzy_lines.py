@@ -107,11 +107,16 @@ def simhash_blocks(words: np.ndarray, starts: np.ndarray, similarity: float) ->
     of_line, of_shortest = (np.floor(np.log(np.maximum(n, 1)) / np.log(CLASS)).astype("i8") for n in (lengths, shortest))
     editable = most_edits(lengths, similarity) > 0
     lines, values = [np.zeros(0, "i8")], [np.zeros(0, "u8")]
+    # Each word of a line counts once, or the bars of a table would decide most signs.
+    order = np.lexsort((words, line_of := np.repeat(np.arange(len(starts)), lengths)))
+    words, line_of = words[order], line_of[order]
+    once = np.append(True, (words[1:] != words[:-1]) | (line_of[1:] != line_of[:-1]))[:len(words)]
+    words, line_of = words[once], line_of[once]
     for classes, wanted in ((of_line, editable), (of_shortest, editable & (of_shortest < of_line))):
         edits = np.maximum(most_edits(CLASS ** (classes + 1.0), similarity), 1)
         share = (np.minimum(CHANGED / (2 * edits), 0.5) * 2**32).astype("u8")
-        own = np.flatnonzero(np.repeat(wanted, lengths))
-        line = np.repeat(np.arange(len(starts)), lengths)[own]
+        own = np.flatnonzero(wanted[line_of])
+        line = line_of[own]
         held, limit = mixed(words[own]), share[line]
         for block in range(BLOCKS):
             chosen = np.flatnonzero((mixed(held + np.uint64(block + 1)) >> np.uint64(32)) < limit)
@@ -204,8 +209,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     """The lines of each document that repeat an earlier line of any document.
 
     Lines repeat if their edit distance in words is at most ``1 - similarity`` of the
-    longer one, or if a chain of such lines connects them; about 3 in 100 pairs with as many
-    edits as that are missed unless other lines connect them.  Lines without words
+    longer one, or if a chain of such lines connects them.  About 4 in 100 pairs with as many
+    edits as that are missed, unless other lines connect them; with a ``similarity`` below 0.9
+    more are, up to 4 in 10 short lines at 0.8.  Lines without words
     never repeat.  The first occurrence by ``doc_id`` (NULL last) and line stays.
 
     Returns ``row_hash`` (``xxhash64`` of ``doc_id`` and ``text``) and ``repeated``,
@@ -240,7 +246,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
         return (pairs.join(one, "a").join(two, "b")
                 .mapInArrow(partial(_near, similarity=similarity), "a bigint, b bigint"))
 
-    groups = connected_in_buckets(buckets, nodes.select("node", "sketch"), plausible, confirmed, more_centres=2)
+    groups = connected_in_buckets(buckets, nodes.select("node", "sketch"), plausible, confirmed, more_centres=1)
     grouped = (lines.join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node"))
                .withColumn("place", F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"),
