@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockyard.llm.textblocks import LOWER, text_blocks, text_bytes
@@ -103,19 +103,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(held[at])], ["lang", "feature", "n"])
 
 
-def learn_languages(labelled: DataFrame, most_rows: int = 20_000) -> Languages:
+def learn_languages(labelled: DataFrame, rows_per_language: int = 5_000) -> Languages:
     """Learn from rows with ``text`` and ``lang``; those with a NULL are left out.
 
-    About ``most_rows`` rows are used at most, chosen by a hash of their texts.
+    Each language is learned from at most ``rows_per_language`` different texts, those
+    with the smallest hashes, so a rare language counts as much as a common one.
     """
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, most_rows / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + (share == 1))
+    rows = (labelled.where("text is not null and lang is not null")
+            .select("lang", "text", F.xxhash64("text").alias("hash")))
+    # Texts with small hashes, twice as many as needed since the counts are estimates.
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).select(
+        "lang", (2.0**64 * (2.0 * rows_per_language / F.greatest("texts", F.lit(1))) - 2.0**63).alias("below"))
+    few = rows.join(F.broadcast(sizes), "lang").where("hash < below").select("lang", "text", "hash").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
+    chosen = few.withColumn("rank", rank).where(F.col("rank") <= rows_per_language).select("text", "lang")
     counts = (chosen.mapInArrow(_count, "lang string, feature bigint, n bigint")
               .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
     names = sorted(counts["lang"].unique())
+    place = {name: k for k, name in enumerate(names)}
     table = np.zeros((len(names), len(_NAMES) + 2**BITS))
-    table[[names.index(x) for x in counts["lang"]], counts["feature"] + len(_NAMES)] = counts["n"]
+    table[counts["lang"].map(place).to_numpy("i8"), counts["feature"] + len(_NAMES)] = counts["n"]
     grams, scripts = table[:, len(_NAMES):] + 0.5, table[:, :len(_NAMES)]
     uses = scripts >= 0.001 * np.maximum(scripts.sum(axis=1, keepdims=True), 1)
     uses[:, ~uses.any(axis=0)] = True  # a script that no language uses tells nothing
@@ -131,8 +138,8 @@ def best_path(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.ndar
     order = np.argsort(-lengths, kind="stable")
     begin, lengths = firsts[:-1][order], lengths[order]
     many = np.searchsorted(-lengths, -np.arange(1, lengths[0] + 1), side="right") if len(lengths) else []
-    came = np.zeros(scores.shape, "i1")
-    own = np.arange(scores.shape[1], dtype="i1")
+    came = np.zeros(scores.shape, "i2")
+    own = np.arange(scores.shape[1], dtype="i2")
     total = np.zeros((len(lengths), scores.shape[1]), "f8")
     for step, n in enumerate(many):
         at = begin[:n] + step
@@ -143,7 +150,7 @@ def best_path(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.ndar
             came[at] = np.where(stay, own, best[:, None])
             total[:n] = np.where(stay, total[:n], change)
         total[:n] += scores[at]
-    path = np.zeros(len(scores), "i1")
+    path = np.zeros(len(scores), "i2")
     state = total.argmax(axis=1)
     for step in range(len(many) - 1, -1, -1):
         at = begin[:many[step]] + step
@@ -154,7 +161,8 @@ def best_path(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.ndar
 
 def _label(batches: Iterator[pa.RecordBatch], model: Languages, penalty: float) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.names, "und"], object)
-    for block in text_blocks(batches, block_bytes=BLOCK):
+    # Each word has a score for every language, so more languages make smaller blocks.
+    for block in text_blocks(batches, block_bytes=BLOCK * 8 // max(len(model.names), 8)):
         data, offsets = text_bytes(block["text"])
         words = words_of(data, offsets)
         count, many = len(words.begin), len(model.names)
@@ -164,7 +172,7 @@ def _label(batches: Iterator[pa.RecordBatch], model: Languages, penalty: float)
             scores[:, k] = np.add.reduceat(model.scores[k][words.grams] * inside, words.begin)
         if count and many:
             scores[~model.uses.T[words.script]] -= 100
-        path = best_path(scores, words.firsts, penalty) if many else np.zeros(count, "i1")
+        path = best_path(scores, words.firsts, penalty) if many else np.zeros(count, "i2")
         size = words.end - words.begin
         text_of = np.repeat(np.arange(block.num_rows), np.diff(words.firsts))
         share = np.bincount(text_of * max(many, 1) + path, size,

@@ -5,9 +5,10 @@ texts.  A document's importance is the ratio of what the two expect of it.  Nois
 from the Gumbel distribution is added to its logarithm and the greatest k sums
 stay, which draws k documents without replacement by their importance.
 
-Only n-grams that the whole corpus has significantly more often than the good
-texts enter the ratio, so that a long good text can't outweigh an abusive passage;
-and it is measured against the square root of the text's length, as chance is.
+Only n-grams that are surely more frequent in one model than in the other enter the
+ratio.  What speaks for a text counts as an average over its n-grams, so that a long
+good text can't outweigh an abusive passage; what speaks against it is measured
+against the square root of the text's length, as chance is.
 """
 
 from __future__ import annotations
@@ -83,22 +84,27 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def log_weights(texts: pa.Array | pa.ChunkedArray, ratios: np.ndarray) -> np.ndarray:
-    """The log importance of each text, 0 for one with nothing against it."""
+    """The log importance of each text, 0 for one that nothing speaks for or against."""
     grams, offsets, repeats, firsts = features(texts)
     begin, end = _ends(offsets, len(grams))
-    sums = np.concatenate([[0.0], np.cumsum(ratios[grams], dtype="f8")])
-    more = np.concatenate([[0.0], np.cumsum(ratios[repeats], dtype="f8")])
-    total = sums[end] - sums[begin] + more[firsts[1:]] - more[firsts[:-1]]
-    return np.minimum(total, 0) / np.sqrt(np.maximum(end - begin, 1))
+
+    def total(ratios: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0.0], np.cumsum(ratios[grams], dtype="f8")])
+        more = np.concatenate([[0.0], np.cumsum(ratios[repeats], dtype="f8")])
+        return sums[end] - sums[begin] + more[firsts[1:]] - more[firsts[:-1]]
+
+    size = np.maximum(end - begin, 1)
+    # Rounded, as sums differ in their last digits with the texts that stand before.
+    return np.round(total(np.maximum(ratios, 0)) / size + total(np.minimum(ratios, 0)) / np.sqrt(size), 6)
 
 
 def log_ratios(every: np.ndarray, good: np.ndarray, deviations: float = 8) -> np.ndarray:
-    """Log ratio of the good texts' model to the corpus's where it is surely below 0."""
+    """Log ratio of the good texts' model to the corpus's, 0 where chance may explain it."""
     ratios = np.zeros(len(every), "f4")
     for part in (slice(0, FEATURES - 2), slice(FEATURES - 2, FEATURES)):
         expected = every[part] * (good[part].sum() / max(every[part].sum(), 1))
-        fewer = expected - good[part] > deviations * np.sqrt(expected + 1)
-        ratios[part] = np.where(fewer, np.log((good[part] + 1) / (expected + 1)), 0)
+        sure = np.abs(expected - good[part]) > deviations * np.sqrt(expected + 1)
+        ratios[part] = np.where(sure, np.log((good[part] + 1) / (expected + 1)), 0)
     return ratios
 
 
@@ -109,7 +115,8 @@ def fit_importance(docs: DataFrame, labels: DataFrame, good_rows: int = 20_000,
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; good is quality 1 and toxic 0 in
     every label of a document.  At most ``good_rows`` good documents are used, chosen by
     hash; the corpus's model counts all texts.  ``spared`` is the share of good
-    documents whose weight counts as usual.
+    documents whose weight counts as usual.  Without any good document all ratios are 0
+    and every weight is usual, so that nothing is rejected.
     """
     good = (labels.where("doc_id is not null").groupBy("doc_id")
             .agg(F.min(F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))).alias("good"))
@@ -121,7 +128,7 @@ def fit_importance(docs: DataFrame, labels: DataFrame, good_rows: int = 20_000,
               .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_good").alias("n_good")).toPandas())
     every, known = np.zeros(FEATURES, "i8"), np.zeros(FEATURES, "i8")
     every[counts["feature"]], known[counts["feature"]] = counts["n"], counts["n_good"]
-    ratios = log_ratios(every, known)
+    ratios = log_ratios(every, known) if known.any() else np.zeros(FEATURES, "f4")
     usual = (texts.where("good").select(log_weight(F.col("text"), ratios).alias("w"))
              .agg(F.percentile_approx("w", 1 - spared, 10_000)).first()[0])
     return Importance(ratios, float("-inf") if usual is None else usual)
@@ -144,6 +151,21 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
     return weigh(text)
 
 
+def kth_greatest(keys: DataFrame, k: int, total: int, accuracy: int = 1_000_000) -> float:
+    """The k-th greatest ``key`` of ``total`` rows.
+
+    Estimates enclose it; only the different keys between them, a few of each
+    ``accuracy`` rows, are then counted one by one.
+    """
+    at, margin = 1 - (k - 0.5) / total, 2 / accuracy
+    low, high = keys.agg(F.percentile_approx(
+        "key", F.array(F.lit(max(at - margin, 0.0)), F.lit(min(at + margin, 1.0))), F.lit(accuracy))).first()[0]
+    above = keys.where(F.col("key") > high).count()
+    near = keys.where(F.col("key").between(low, high)).groupBy("key").count().toPandas().sort_values(
+        "key", ascending=False)
+    return float(near["key"].iloc[int(np.searchsorted(near["count"].cumsum(), k - above))])
+
+
 def resampled(docs: DataFrame, importance: Importance, keep: int | None = None,
               sharpness: float = 20.0, seed: int = 1) -> DataFrame:
     """Add ``log_weight`` and ``kept`` to all rows: the draw of ``keep`` documents.
@@ -164,9 +186,7 @@ def resampled(docs: DataFrame, importance: Importance, keep: int | None = None,
         return weighed.withColumn("kept", F.lit(True))
     if keep <= 0:
         return weighed.withColumn("kept", F.lit(False))
-    # The k-th greatest key, to one in a million of the rows.
-    last = keys.agg(F.percentile_approx("key", (total - keep + 1) / total, 1_000_000)).first()[0]
-    return weighed.withColumn("kept", key >= last)
+    return weighed.withColumn("kept", key >= kth_greatest(keys, keep, total))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dockyard.llm import merge_replay, token_store
@@ -17,9 +18,19 @@ from dockyard.llm.fuzzy_lines import (
     within_distance,
     without_repeated_lines,
 )
-from dockyard.llm.language_id import label_languages, learn_languages
+from dockyard.llm.language_id import best_path, label_languages, learn_languages
 from dockyard.llm.near_copies import near_copies, without_near_copies
-from dockyard.llm.quality import Importance, fit_importance, good_documents, resampled
+from dockyard.llm.quality import (
+    FEATURES,
+    Importance,
+    features,
+    fit_importance,
+    good_documents,
+    kth_greatest,
+    log_ratios,
+    log_weights,
+    resampled,
+)
 from dockyard.llm.queries import WORD_PATTERN
 from dockyard.llm.secrets import find_secrets, train_secret_model
 from dockyard.llm.storage import new_folder
@@ -350,6 +361,54 @@ def test_languages_of_mixed_text(spark, odd, none):
     assert {r.lang_pred for r in label_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_two_hundred_languages_and_rare_ones_among_copies(spark):
+    spoken = {f"l{k:03}": words(1000 + k, 12) for k in range(200)}  # made-up languages
+    rows = [(" ".join(spoken[name]), name) for name in spoken] + [(" ".join(spoken["l007"]), "l007")] * 3000
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), rows_per_language=5)
+    assert model.names == sorted(spoken)
+    docs = spark.createDataFrame([(name, " ".join(reversed(held))) for name, held in spoken.items()],
+                                 "doc_id string, text string")
+    assert all(r.doc_id == r.lang_pred for r in label_languages(docs, model).collect())
+
+
+def test_language_path_matches_all_paths():
+    from itertools import product
+
+    pick = np.random.default_rng(4)
+    sizes = [5, 0, 1, 6, 3]
+    firsts = np.concatenate([[0], np.cumsum(sizes)])
+    scores = pick.normal(size=(firsts[-1], 3))
+    path = best_path(scores, firsts, 0.7)
+    for a, b in zip(firsts[:-1], firsts[1:]):
+        def worth(way):
+            return sum(scores[a + i, x] for i, x in enumerate(way)) - 0.7 * sum(x != y for x, y in zip(way, way[1:]))
+        assert worth(path[a:b]) == pytest.approx(max(map(worth, product(range(3), repeat=b - a))))
+
+
+def test_importance_matches_a_plain_calculation():
+    texts = ["good words are here", "bad bad words", "", None, "abc", "good " * 50]
+    ratios = np.random.default_rng(5).normal(size=FEATURES).astype("f4")
+    found = log_weights(pa.array(texts), ratios)
+    for text, weight in zip(texts, found):
+        grams, offsets, repeats, _ = features(pa.array([text]))
+        own = [float(ratios[g]) for g in [*grams, *repeats]]
+        size = max(len(text or "") - 3, 1)
+        assert weight == pytest.approx(sum(x for x in own if x > 0) / size + sum(x for x in own if x < 0) / size**0.5,
+                                       abs=1e-5)
+    every, good = np.full(FEATURES, 1000), np.full(FEATURES, 100)
+    good[0], good[1] = 1000, 0
+    ratios = log_ratios(every, good)
+    assert ratios[0] > 2 and ratios[1] < -4 and not ratios[2:].any()
+
+
+def test_the_kth_greatest_key_is_exact_with_ties(spark):
+    pick = random.Random(6)
+    keys = [pick.random() for _ in range(3000)] + [0.5] * 1500 + [0.999] * 7
+    rows, ordered = spark.createDataFrame([(k,) for k in keys], "key double").cache(), sorted(keys, reverse=True)
+    for k, accuracy in [(1, 100), (5, 100), (1500, 100), (2000, 10_000), (3100, 50), (len(keys), 100)]:
+        assert kth_greatest(rows, k, len(keys), accuracy) == ordered[k - 1]
+
+
 def test_resampling_keeps_good_texts_and_drops_abuse(spark, odd, none):
     pick = random.Random(8)
     plain = words(9, 300)
@@ -366,6 +425,7 @@ def test_resampling_keeps_good_texts_and_drops_abuse(spark, odd, none):
     assert resampled(odd, importance).count() == odd.count()
     assert resampled(none, importance).count() == 0
     assert isinstance(fit_importance(none, labels.limit(0)), Importance)
+    assert good_documents(docs, labels.limit(0)).count() == 400  # nothing is known to be good
 
 
 def test_secrets_are_told_from_look_alikes(spark, odd):
