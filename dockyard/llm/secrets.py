@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockyard.llm.storage import new_folder
+from dockyard.llm.storage import new_folder, stored
 
 # A token is a run of 16 or more characters that keys and their encodings are made of.
 TOKEN = re.compile(r"[A-Za-z0-9+/_=\-]{16,}")
@@ -34,9 +34,9 @@ FINDINGS = "doc_id bigint, start int, end int, features array<double>"
 
 
 class SecretModel(NamedTuple):
-    """A trained forest and the common words it knows."""
+    """A trained forest, None if there was nothing to learn from, and the common words it knows."""
 
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None
     common: frozenset[str]
 
 
@@ -97,12 +97,13 @@ def train_secret_model(docs: DataFrame, labels: DataFrame, most_rows: int = 5_00
 
     ``docs`` has ``doc_id``, ``text`` and, if known, ``path``; ``labels`` has ``doc_id``, ``start``
     (the token's first character) and ``secret`` (boolean).  About ``most_rows`` documents
-    are used at most, chosen by a hash of ``doc_id``.  The common words are those of the
-    most of these documents.
+    with labels are used at most, chosen by a hash of ``doc_id``.  The common words are
+    those of the most of these documents.  Without any labelled finding there is no
+    forest, and the model removes nothing.
     """
-    texts = _texts(docs).where("text is not null and doc_id is not null")
-    share = min(1.0, most_rows / max(texts.count(), 1))
-    chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**6)) < round(share * 10**6))
+    named = labels.where("secret is not null and doc_id is not null").select(F.col("doc_id").cast("bigint")).distinct()
+    picked = stored(named.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows), "labelled-documents")
+    chosen = _texts(docs).where("text is not null").join(F.broadcast(picked), "doc_id")  # most_rows at most
     seen = (chosen.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(r"\b([a-z]{4,12})\b")))).alias("word"))
         .groupBy("word").count().orderBy(F.desc("count"), "word").limit(common_words))
@@ -110,6 +111,8 @@ def train_secret_model(docs: DataFrame, labels: DataFrame, most_rows: int = 5_00
     known = labels.where("secret is not null").select("doc_id", "start", F.col("secret").cast("int").alias("label"))
     rows = (chosen.mapInArrow(partial(_find, common=common), FINDINGS).join(known, ["doc_id", "start"])
             .select(array_to_vector("features").alias("vector"), "label"))
+    if rows.isEmpty():
+        return SecretModel(None, common)
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=40, maxDepth=8, seed=3)
     # A loaded forest no longer refers to its training rows, and so can go to the executors.
     location = new_folder(docs.sparkSession, "secret-forest")
@@ -122,9 +125,12 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     ``docs`` is as for :func:`train_secret_model`.  Returns ``doc_id``, ``start`` and ``end`` (in
     characters), ``score`` (0 to 1) and ``secret`` (a score of 0.5 or more).  Texts that are
-    NULL or have no long token give no row; repeated rows repeat their findings.
+    NULL or have no long token give no row; repeated rows repeat their findings.  A model
+    without a forest calls every finding a secret, with a score of 1.
     """
     found = _texts(docs).mapInArrow(partial(_find, common=model.common), FINDINGS)
+    if model.forest is None:
+        return found.select("doc_id", "start", "end", F.lit(1.0).alias("score"), F.lit(True).alias("secret"))
     judged = model.forest.transform(found.withColumn("vector", array_to_vector("features")))
     return (judged.select("doc_id", "start", "end", F.get(vector_to_array("probability"), F.lit(1)).alias("score"))
             .withColumn("secret", F.col("score") >= 0.5))

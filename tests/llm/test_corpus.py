@@ -442,3 +442,8 @@ def test_secrets_are_told_from_look_alikes(spark, odd):
     found = find_secrets(docs.where("doc_id >= 200"), model).collect()
     assert len(found) == 100 and all(r.secret == bool(r.doc_id % 2) for r in found)
     assert find_secrets(odd.limit(5), model).count() == 0
+    assert find_secrets(docs.limit(0), model).count() == 0
+    twice = find_secrets(docs.where("doc_id = 201").union(docs.where("doc_id = 201")), model).collect()
+    assert len(twice) == 2 and twice[0] == twice[1]
+    unlearned = train_secret_model(docs, labels.limit(0))
+    assert unlearned.forest is None and find_secrets(docs, unlearned).where("secret").count() == 300
