@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dockyard.operators import documents as docs
 from dockyard.operators.groups import attach_group_values
+from dockyard.plans import trip_documents
 from dockyard.schemas import TRIPS
 
 DAY = dt.datetime(2020, 10, 17, 9, 0)
@@ -43,6 +44,17 @@ def test_one_document_per_group(spark):
     assert len(rows) == 1 and rows[0].trip_count == 3 and len(rows[0].doc.trips) == 3
 
 
+def test_round_trip_stores_a_busy_station_day_once_and_gives_every_pair(spark, scratch):
+    trips = [_trip(n, duration=n) for n in range(40)] + [_trip(n, start="0448", duration=n) for n in range(3)]
+    spark.createDataFrame(trips, TRIPS).write.parquet(os.path.join(scratch, "trips.parquet"))
+    flat = trip_documents.trip_documents_round_trip(spark, scratch)
+    stored = spark.read.parquet(*flat.inputFiles())
+    assert stored.count() == 2
+    counts = {(r.start_station, int(r.duration)): r["count"]
+              for r in flat.groupBy("start_station", "duration").count().collect()}
+    assert counts == {("448", n): 40 for n in range(40)} | {("0448", n): 3 for n in range(3)}
+
+
 def test_flatten_handles_odd_documents(spark):
     # Documents made up for the test, one per kind of irregularity.
     texts = [
