@@ -20,16 +20,25 @@ from dockyard.llm.components import component_ids
 from dockyard.llm.storage import stored
 
 
-def connected_in_buckets(buckets: DataFrame, sketches: DataFrame,
-                         plausible: Callable[[Column, Column], Column],
-                         confirmed: Callable[[DataFrame], DataFrame], more_centres: int = 0) -> DataFrame:
-    """Connect items that share a bucket and are confirmed to be similar.
+def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node``, ``component``) after ``links`` (``a``, ``b``) connected more of their items.
 
-    ``buckets`` has ``bucket`` and ``node`` (both long), ``sketches`` one row for
-    each node with ``node`` and ``sketch``.  ``plausible`` compares two sketches
-    and must not turn away similar items; ``confirmed`` takes pairs ``a``, ``b``
-    and returns those that are similar.  ``more_centres`` passes follow the first one.
-    Returns ``node``, ``component``.
+    Only the groups that the links touch are connected with each other, not all their items again.
+    """
+    of_a, of_b = (groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab")
+    between = (links.join(of_a, "a", "left").join(of_b, "b", "left")
+               .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
+    joined = stored(component_ids(between), "joined-groups")
+    moved = joined.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    # An item that was alone so far is in no group yet.
+    return stored(groups.join(moved, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+                  .union(joined.join(groups, "node", "left_anti")), "groups")
+
+
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` (``bucket`` and ``node``, both long) whose bucket holds several items.
+
+    ``centre`` is one item of the bucket.
     """
     # The centre is the bucket's least node after stirring.  Similar items share many
     # buckets, and with few ways to stir they mostly share the same few centres.
@@ -39,8 +48,20 @@ def connected_in_buckets(buckets: DataFrame, sketches: DataFrame,
               .where("n > 1").select("bucket", F.col("stirred").bitwiseXOR(stir).alias("centre")))
     # Most items are alone in their buckets.  Stored, the shared buckets have a known size,
     # and Spark broadcasts them if that is small, instead of moving every item's buckets again.
-    members = stored(buckets.join(stored(shared, "shared-buckets"), "bucket"), "members")
+    return stored(buckets.join(stored(shared, "shared-buckets"), "bucket"), "members")
 
+
+def connected_in_buckets(members: DataFrame, sketches: DataFrame,
+                         plausible: Callable[[Column, Column], Column],
+                         confirmed: Callable[[DataFrame], DataFrame], more_centres: int = 0) -> DataFrame:
+    """Connect items that share a bucket and are confirmed to be similar.
+
+    ``members`` comes from :func:`shared_buckets`, ``sketches`` has one row for each of its
+    nodes with ``node`` and ``sketch``.  ``plausible`` compares two sketches
+    and must not turn away similar items; ``confirmed`` takes pairs ``a``, ``b``
+    and returns those that are similar.  ``more_centres`` passes follow the first one.
+    Returns ``node``, ``component``.
+    """
     def with_sketches(pairs: DataFrame) -> DataFrame:
         return (pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("of_a")), "a")
                 .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("of_b")), "b")
@@ -50,7 +71,7 @@ def connected_in_buckets(buckets: DataFrame, sketches: DataFrame,
              .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
              .distinct())
     links = stored(confirmed(stored(with_sketches(pairs), "pairs")), "links")
-    groups = component_ids(links)
+    groups = stored(component_ids(links), "groups")
 
     def still_open() -> DataFrame:
         """Members of the buckets that hold several groups, with the largest of these."""
@@ -69,8 +90,7 @@ def connected_in_buckets(buckets: DataFrame, sketches: DataFrame,
         near = (open_.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
                 .where(plausible(F.col("sketch"), F.col("centre.sketch"))))
         pairs = near.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
-        links = links.union(stored(confirmed(stored(pairs.distinct(), "pairs")), "links"))
-        groups = component_ids(links)
+        groups = _with_links(groups, stored(confirmed(stored(pairs.distinct(), "pairs")), "links"))
         open_ = still_open()
     left = (open_.where("component != largest")
             .select("bucket", F.col("node").alias("x"), F.col("component").alias("of_x"),
@@ -80,5 +100,4 @@ def connected_in_buckets(buckets: DataFrame, sketches: DataFrame,
     rest = (left.join(right, (left["bucket"] == right["bucket"]) & (F.col("of_x") != F.col("of_y"))
                       & plausible(F.col("sketch_x"), F.col("sketch_y")))
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    more = stored(confirmed(stored(rest, "pairs")), "links")
-    return component_ids(links.union(more))
+    return _with_links(groups, stored(confirmed(stored(rest, "pairs")), "links"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockyard.llm.buckets import connected_in_buckets
+from dockyard.llm.buckets import connected_in_buckets, shared_buckets
 from dockyard.llm.near_copies import WHITE_SPACE
 from dockyard.llm.storage import stored
 from dockyard.llm.textblocks import (
@@ -108,7 +108,9 @@ def simhash_blocks(words: np.ndarray, starts: np.ndarray, similarity: float) ->
     editable = most_edits(lengths, similarity) > 0
     lines, values = [np.zeros(0, "i8")], [np.zeros(0, "u8")]
     # Each word of a line counts once, or the bars of a table would decide most signs.
-    order = np.lexsort((words, line_of := np.repeat(np.arange(len(starts)), lengths)))
+    # They are sorted by line and as many bits of the word as fit beside its number.
+    line_of, bits = np.repeat(np.arange(len(starts)), lengths), np.uint64(max(len(starts).bit_length(), 1))
+    order = np.argsort(line_of.astype("u8") << (np.uint64(64) - bits) | words >> bits)
     words, line_of = words[order], line_of[order]
     once = np.append(True, (words[1:] != words[:-1]) | (line_of[1:] != line_of[:-1]))[:len(words)]
     words, line_of = words[once], line_of[once]
@@ -226,7 +228,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     nodes = lines.groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("blocks").alias("blocks"),
                                       F.min("row_hash").alias("row_hash"))
     nodes = stored(nodes, "distinct-lines")
-    buckets = nodes.select("node", F.explode(F.array_distinct("blocks")).alias("bucket"))
+    members = shared_buckets(nodes.select("node", F.explode(F.array_distinct("blocks")).alias("bucket")))
+    # Most lines meet no other one.  Only the rest is looked at from here on, and their texts are read once.
+    met = stored(nodes.drop("blocks").join(members.select("node").distinct(), "node"), "met-lines")
+    sequences = (texts.join(met.select("row_hash").distinct(), "row_hash").select("text")
+                 .mapInArrow(_line_sequences, "node bigint, sequence binary"))
+    sequences = stored(sequences.join(met.select("node"), "node").dropDuplicates(["node"]), "sequences")
 
     def plausible(one: Column, two: Column) -> Column:
         size_one, size_two = one[PARITY_LONGS], two[PARITY_LONGS]
@@ -236,17 +243,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
         return (F.abs(size_one - size_two) <= most) & (sum(differing[1:], differing[0]) <= 2 * most)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        rows = nodes.join(wanted, "node").select("row_hash").distinct()
-        held = (texts.join(rows, "row_hash").dropDuplicates(["row_hash"]).select("text")
-                .mapInArrow(_line_sequences, "node bigint, sequence binary"))
-        held = stored(held.join(wanted, "node").dropDuplicates(["node"]), "sequences")
-        one = held.select(F.col("node").alias("a"), F.col("sequence").alias("x"))
-        two = held.select(F.col("node").alias("b"), F.col("sequence").alias("y"))
+        one = sequences.select(F.col("node").alias("a"), F.col("sequence").alias("x"))
+        two = sequences.select(F.col("node").alias("b"), F.col("sequence").alias("y"))
         return (pairs.join(one, "a").join(two, "b")
                 .mapInArrow(partial(_near, similarity=similarity), "a bigint, b bigint"))
 
-    groups = connected_in_buckets(buckets, nodes.select("node", "sketch"), plausible, confirmed, more_centres=1)
+    groups = connected_in_buckets(members, met.select("node", "sketch"), plausible, confirmed, more_centres=1)
     grouped = (lines.join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node"))
                .withColumn("place", F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"),

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockyard.llm.buckets import connected_in_buckets
+from dockyard.llm.buckets import connected_in_buckets, shared_buckets
 from dockyard.llm.storage import stored
 from dockyard.llm.textblocks import LOWER, in_sequence, mixed, releasing, text_blocks, text_bytes, word_hashes
 
@@ -166,7 +166,7 @@ def _members(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
                 .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
                 .mapInArrow(partial(_similar, percent=percent), "a bigint, b bigint"))
 
-    groups = connected_in_buckets(buckets, nodes.select("node", "sketch"), plausible, confirmed)
+    groups = connected_in_buckets(shared_buckets(buckets), nodes.select("node", "sketch"), plausible, confirmed)
     return (signed.select("doc_id", "row_hash", "n_shingles", "node").join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
 

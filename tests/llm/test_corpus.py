@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import re
@@ -11,8 +12,10 @@ import pyarrow as pa
 import pytest
 
 from dockyard.llm import merge_replay, token_store
+from dockyard.llm.buckets import _with_links
 from dockyard.llm.components import component_ids
 from dockyard.llm.fuzzy_lines import (
+    repeated_lines,
     simhash_blocks,
     with_repeated_lines,
     within_distance,
@@ -37,6 +40,7 @@ from dockyard.llm.storage import new_folder
 from dockyard.llm.token_counts import count_tokens
 from dockyard.llm.vector_groups import vector_groups
 from dockyard.llm.winnowing import shared_passages, without_shared_passages
+from dockyard.session import shared_dir
 
 DOCS = "doc_id bigint, text string, row_hash string, _copy int"  # two columns with names the jobs use
 
@@ -447,3 +451,22 @@ def test_secrets_are_told_from_look_alikes(spark, odd):
     assert len(twice) == 2 and twice[0] == twice[1]
     unlearned = train_secret_model(docs, labels.limit(0))
     assert unlearned.forest is None and find_secrets(docs, unlearned).where("secret").count() == 300
+
+
+def test_texts_are_read_once_for_all_comparisons_of_lines(spark):
+    def sequences():
+        return set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/sequences-*"))
+
+    words = [f"word{n}" for n in range(30)]
+    texts = [" ".join([*words[:n], "other", *words[n + 1:]]) for n in range(0, 30, 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = sequences()
+    assert repeated_lines(docs).count() == len(texts) - 1
+    assert len(sequences() - before) == 1
+
+
+def test_links_between_groups_connect_all_their_items(spark):
+    groups = spark.createDataFrame([(1, 1), (4, 1), (2, 2), (5, 2), (7, 7), (8, 7)], "node long, component long")
+    links = spark.createDataFrame([(4, 5), (3, 8), (9, 10)], "a long, b long")
+    found = {(r.node, r.component) for r in _with_links(groups, links).collect()}
+    assert found == {(1, 1), (4, 1), (2, 1), (5, 1), (3, 3), (7, 3), (8, 3), (9, 9), (10, 9)}
