@@ -38,14 +38,14 @@ def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The rows of ``buckets`` (``bucket`` and ``node``, both long) whose bucket holds several items.
 
-    ``centre`` is one item of the bucket.
+    ``centre`` is one item of the bucket.  Repeated rows count as one item, and stay.
     """
     # The centre is the bucket's least node after stirring.  Similar items share many
     # buckets, and with few ways to stir they mostly share the same few centres.
     stir = F.xxhash64(F.col("bucket").bitwiseAND(3))
-    shared = (buckets.groupBy("bucket")
-              .agg(F.count(F.lit(1)).alias("n"), F.min(F.col("node").bitwiseXOR(stir)).alias("stirred"))
-              .where("n > 1").select("bucket", F.col("stirred").bitwiseXOR(stir).alias("centre")))
+    stirred = F.col("node").bitwiseXOR(stir)
+    shared = (buckets.groupBy("bucket").agg(F.min(stirred).alias("stirred"), F.max(stirred).alias("last"))
+              .where("stirred != last").select("bucket", F.col("stirred").bitwiseXOR(stir).alias("centre")))
     # Most items are alone in their buckets.  Stored, the shared buckets have a known size,
     # and Spark broadcasts them if that is small, instead of moving every item's buckets again.
     return stored(buckets.join(stored(shared, "shared-buckets"), "bucket"), "members")
@@ -73,17 +73,17 @@ def connected_in_buckets(members: DataFrame, sketches: DataFrame,
     links = stored(confirmed(stored(with_sketches(pairs), "pairs")), "links")
     groups = stored(component_ids(links), "groups")
 
-    def still_open() -> DataFrame:
-        """Members of the buckets that hold several groups, with the largest of these."""
-        grouped = (members.select("bucket", "node").join(groups, "node", "left")
+    def still_open(held: DataFrame) -> DataFrame:
+        """Rows of ``held`` whose buckets hold several groups, with the largest of these."""
+        grouped = (held.join(groups, "node", "left")
                    .withColumn("component", F.coalesce("component", "node")))
         mixed = (grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy("bucket").agg(F.count(F.lit(1)).alias("groups"),
                                         F.max_by("component", F.struct("n", "component")).alias("largest"))
                  .where("groups > 1").drop("groups"))
-        return stored(grouped.join(mixed, "bucket").join(sketches, "node"), "open")
+        return grouped.join(mixed, "bucket")
 
-    open_ = still_open()
+    open_ = stored(still_open(members.select("bucket", "node")).join(sketches, "node"), "open")
     for number in range(more_centres):
         item = F.struct("node", "component", "sketch")
         centres = open_.groupBy("bucket").agg(F.min_by(item, F.xxhash64("node", F.lit(number))).alias("centre"))
@@ -91,7 +91,8 @@ def connected_in_buckets(members: DataFrame, sketches: DataFrame,
                 .where(plausible(F.col("sketch"), F.col("centre.sketch"))))
         pairs = near.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
         groups = _with_links(groups, stored(confirmed(stored(pairs.distinct(), "pairs")), "links"))
-        open_ = still_open()
+        # Groups only grow together, so a bucket that held a single one still does.
+        open_ = stored(still_open(open_.select("bucket", "node", "sketch")), "open")
     left = (open_.where("component != largest")
             .select("bucket", F.col("node").alias("x"), F.col("component").alias("of_x"),
                     F.col("sketch").alias("sketch_x")))

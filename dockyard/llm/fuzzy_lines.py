@@ -25,6 +25,7 @@ from dockyard.llm.near_copies import WHITE_SPACE
 from dockyard.llm.storage import stored
 from dockyard.llm.textblocks import (
     LOWER,
+    gather_ragged,
     mixed,
     ragged_binary,
     releasing,
@@ -135,31 +136,45 @@ def simhash_blocks(words: np.ndarray, starts: np.ndarray, similarity: float) ->
     return lines[order], values[order].view("i8")
 
 
+def _chosen_lines(words: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of the ``chosen`` lines alone, and where each of these begins among them."""
+    lengths = np.diff(starts, append=len(words))[chosen]
+    return gather_ragged(words, starts[chosen], lengths), np.cumsum(lengths) - lengths
+
+
 @releasing
 def _lines(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """A row for each line; of equal lines in a block of texts only the first has ``sketch`` and ``blocks``."""
     for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         words, starts, text_of, numbers = _line_words(block["text"])
-        rows, n = pa.array(text_of), len(starts)
+        nodes, rows = _line_hashes(words, starts), pa.array(text_of)
+        firsts = np.sort(np.unique(nodes, return_index=True)[1])
+        words, starts = _chosen_lines(words, starts, firsts)
+        n, repeats = len(firsts), np.ones(len(nodes), bool)
+        repeats[firsts] = False
+        own = pa.array(np.cumsum(~repeats) - 1, mask=repeats)
         lines, blocks = simhash_blocks(words, starts, similarity)
         sketches = np.column_stack([_parities(words, starts), np.diff(starts, append=len(words))])
         yield pa.RecordBatch.from_arrays(
             [block["doc_id"].combine_chunks().take(rows), block["row_hash"].combine_chunks().take(rows),
-             pa.array(numbers.astype("i4")), pa.array(_line_hashes(words, starts)),
+             pa.array(numbers.astype("i4")), pa.array(nodes),
              pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype="i4") * (PARITY_LONGS + 1)),
-                                      pa.array(sketches.astype("i8").ravel())),
+                                      pa.array(sketches.astype("i8").ravel())).take(own),
              pa.ListArray.from_arrays(pa.array(np.searchsorted(lines, np.arange(n + 1)).astype("i4")),
-                                      pa.array(blocks))],
+                                      pa.array(blocks)).take(own)],
             ["doc_id", "row_hash", "line", "node", "sketch", "blocks"])
 
 
 @releasing
 def _line_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word sequences of the lines in ``wanted``, each once for a block of texts."""
     for block in text_blocks(batches, block_bytes=2 * 1024 * 1024):
         words, starts, _, _ = _line_words(block["text"])
+        nodes, firsts = np.unique(_line_hashes(words, starts), return_index=True)
+        wanted = np.isin(nodes, block["wanted"].combine_chunks().flatten().to_numpy())
+        words, starts = _chosen_lines(words, starts, firsts[wanted])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(_line_hashes(words, starts)),
-             ragged_binary(words, np.append(starts[1:], len(words)) if len(starts) else starts)],
-            ["node", "sequence"])
+            [pa.array(nodes[wanted]), ragged_binary(words, np.append(starts, len(words))[1:])], ["node", "sequence"])
 
 
 def within_distance(one: np.ndarray, two: np.ndarray, most: int) -> bool:
@@ -225,15 +240,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     lines = stored(texts.mapInArrow(
         partial(_lines, similarity=similarity), "doc_id bigint, row_hash bigint, line int, node bigint, "
         "sketch array<bigint>, blocks array<bigint>"), "lines")
-    nodes = lines.groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("blocks").alias("blocks"),
-                                      F.min("row_hash").alias("row_hash"))
-    nodes = stored(nodes, "distinct-lines")
-    members = shared_buckets(nodes.select("node", F.explode(F.array_distinct("blocks")).alias("bucket")))
+    sketched = lines.where("sketch is not null")
+    members = shared_buckets(sketched.select("node", F.explode("blocks").alias("bucket")))
+    # A line that stands in several blocks of texts is in its buckets as often.
+    members = stored(members.distinct(), "distinct-members")
     # Most lines meet no other one.  Only the rest is looked at from here on, and their texts are read once.
-    met = stored(nodes.drop("blocks").join(members.select("node").distinct(), "node"), "met-lines")
-    sequences = (texts.join(met.select("row_hash").distinct(), "row_hash").select("text")
+    met = stored(sketched.join(members.select("node").distinct(), "node").groupBy("node")
+                 .agg(F.first("sketch").alias("sketch"), F.min("row_hash").alias("row_hash")), "met-lines")
+    wanted = met.groupBy("row_hash").agg(F.collect_list("node").alias("wanted"))
+    sequences = (texts.join(wanted, "row_hash").select("text", "wanted")
                  .mapInArrow(_line_sequences, "node bigint, sequence binary"))
-    sequences = stored(sequences.join(met.select("node"), "node").dropDuplicates(["node"]), "sequences")
+    sequences = stored(sequences.dropDuplicates(["node"]), "sequences")
 
     def plausible(one: Column, two: Column) -> Column:
         size_one, size_two = one[PARITY_LONGS], two[PARITY_LONGS]
@@ -249,15 +266,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
                 .mapInArrow(partial(_near, similarity=similarity), "a bigint, b bigint"))
 
     groups = connected_in_buckets(members, met.select("node", "sketch"), plausible, confirmed, more_centres=1)
-    grouped = (lines.join(groups, "node", "left")
-               .withColumn("component", F.coalesce("component", "node"))
-               .withColumn("place", F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"),
-                                             F.col("row_hash").alias("row"), F.col("line").alias("line"))))
-    first = (grouped.groupBy("component")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
-             .where("n > 1").drop("n"))
-    first = stored(first, "repeated-groups")
-    return (grouped.join(first, "component").where("place != first")
+    place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.col("row_hash").alias("row"),
+                     F.col("line").alias("line"))
+    # Most lines stand in one place and are like no other one; they go before the groups are put together.
+    several = (lines.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
+               .join(groups, "node", "left").where("n > 1 or component is not null")
+               .select("node", F.coalesce("component", "node").alias("component"), "first"))
+    several = stored(several, "repeated-lines")
+    first = several.groupBy("component").agg(F.min("first").alias("first"))
+    first = stored(several.select("node", "component").join(first, "component").select("node", "first"), "first-places")
+    return (lines.join(first, "node").where(place != F.col("first"))
             .groupBy("row_hash").agg(F.collect_set("line").alias("repeated")))
 
 

@@ -158,9 +158,11 @@ def _factor_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+    h = h ^ (h >> np.uint64(32))
+    for _ in range(2):
+        h *= np.uint64(0xD6E8FEB86659FD93)
+        h ^= h >> np.uint64(32)
+    return h
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray,

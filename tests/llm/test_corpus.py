@@ -12,9 +12,10 @@ import pyarrow as pa
 import pytest
 
 from dockyard.llm import merge_replay, token_store
-from dockyard.llm.buckets import _with_links
+from dockyard.llm.buckets import _with_links, shared_buckets
 from dockyard.llm.components import component_ids
 from dockyard.llm.fuzzy_lines import (
+    _lines,
     repeated_lines,
     simhash_blocks,
     with_repeated_lines,
@@ -465,6 +466,27 @@ def test_texts_are_read_once_for_all_comparisons_of_lines(spark):
     assert len(sequences() - before) == 1
 
 
+def test_equal_lines_of_a_block_of_texts_are_sketched_once(spark):
+    line, other = " ".join(words(21, 40)), " ".join(words(22, 40))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": [line, f"{other}\n{line}", line],
+                                        "row_hash": [1, 2, 3]})
+    rows = pa.Table.from_batches(_lines(iter([batch]), 0.9)).to_pylist()
+    assert [(r["doc_id"], r["line"], r["sketch"] is None, r["blocks"] is None) for r in rows] == [
+        (1, 0, False, False), (2, 0, False, False), (2, 1, True, True), (3, 0, True, True)]
+    assert rows[0]["node"] == rows[2]["node"] == rows[3]["node"] != rows[1]["node"]
+
+
+def test_copies_of_a_line_in_many_blocks_count_as_one_item(spark):
+    line = words(23, 40)
+    near = " ".join([*line[:-1], "else"])
+    # Each partition is a block of texts of its own.
+    docs = docs_of(spark, [(k, " ".join(line)) for k in range(12)] + [(12, near)]).repartition(13, "doc_id")
+    found = {r.doc.doc_id: r.repeated for r in with_repeated_lines(docs).collect()}
+    assert found == {k: [0] if k else [] for k in range(13)}
+    rows = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (2, 8)], "bucket long, node long")
+    assert {(r.bucket, r.node) for r in shared_buckets(rows).collect()} == {(2, 7), (2, 8)}
+
+
 def test_links_between_groups_connect_all_their_items(spark):
     groups = spark.createDataFrame([(1, 1), (4, 1), (2, 2), (5, 2), (7, 7), (8, 7)], "node long, component long")
     links = spark.createDataFrame([(4, 5), (3, 8), (9, 10)], "a long, b long")
